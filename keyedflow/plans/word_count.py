@@ -19,14 +19,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyedflow.functions.text import explode_tokens, long_to_bytes, utf8_bytes, utf8_text
+from keyedflow.functions.text import (
+    epoch_millis,
+    explode_tokens,
+    long_to_bytes,
+    utf8_bytes,
+    utf8_text,
+)
 from keyedflow.operators.aggregates import count_by_key, count_by_partition
 from keyedflow.operators.changelog import count_changelog
 from keyedflow.operators.event_time import mark_ticks, periodic_snapshots
 from keyedflow.operators.sketches import heavy_hitters
 from keyedflow.session import job_dir
 from keyedflow.sources.tables import read_topic_table
-from keyedflow.functions.text import epoch_millis
 from keyedflow.sources.topics import distinct_records
 
 TEXT_TOPIC = "word_topic"
