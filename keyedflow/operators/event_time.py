@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import from_millis
@@ -52,7 +52,8 @@ def late_records(df: DataFrame, grace_ms: int = 0,
 
 
 def mark_ticks(records: DataFrame, interval_ms: int, by: Sequence[str] = ("partition",),
-               ts_ms: str = "ts_ms", offset_chunk: int = OFFSET_CHUNK) -> DataFrame:
+               ts_ms: str = "ts_ms", offset_chunk: int = OFFSET_CHUNK,
+               order: Sequence[str | Column] = ("offset",)) -> DataFrame:
     """Mark the records at which stream time enters a new interval.
 
     Per ``by`` group in offset order, stream time is the running max timestamp
@@ -60,9 +61,10 @@ def mark_ticks(records: DataFrame, interval_ms: int, by: Sequence[str] = ("parti
     ``floor(stream time / interval)`` grew. ``snapshot_no`` is the first tick
     whose snapshot includes the record: 1 + the number of ticks before it.
     Adds ``stream_time_ms``, ``is_tick``, ``tick_no`` (for ticks) and ``snapshot_no``.
+    ``order`` starts with ``offset`` and must order each group's records uniquely.
     """
     chunked = records.withColumn("_chunk", F.floor(F.col("offset") / F.lit(offset_chunk)))
-    st = running_agg(chunked, by=list(by), order=["offset"], chunk="_chunk",
+    st = running_agg(chunked, by=list(by), order=list(order), chunk="_chunk",
                      value=ts_ms, kind="max", out="_prev_st", inclusive=False)
     st = st.withColumn("stream_time_ms", F.greatest("_prev_st", ts_ms))
     interval = F.lit(interval_ms)
@@ -71,7 +73,7 @@ def mark_ticks(records: DataFrame, interval_ms: int, by: Sequence[str] = ("parti
         F.col("_prev_st").isNull()
         | (F.floor(F.col("stream_time_ms") / interval) > F.floor(F.col("_prev_st") / interval)))
     ticked = ticked.withColumn("_t", F.col("is_tick").cast("int"))
-    counted = running_agg(ticked, by=list(by), order=["offset"], chunk="_chunk",
+    counted = running_agg(ticked, by=list(by), order=list(order), chunk="_chunk",
                           value="_t", kind="sum", out="_ticks_before", inclusive=False)
     return (counted
             .withColumn("snapshot_no", (F.col("_ticks_before") + 1).cast("long"))

@@ -96,15 +96,16 @@ def word_count_changelog(records: DataFrame, chunk_ms: int = CHANGELOG_CHUNK_MS)
                       F.col("token").alias("word"), "count", F.col("timestamp").alias("ts"))
 
 
-def word_count_snapshots(records: DataFrame,
-                         interval_ms: int = SNAPSHOT_INTERVAL_MS) -> DataFrame:
+def word_count_snapshots(records: DataFrame, interval_ms: int = SNAPSHOT_INTERVAL_MS,
+                         order: list | None = None) -> DataFrame:
     """Per-partition counts dumped in full at each stream-time tick.
 
     ``records`` must keep null values (:func:`text_records` with
     ``keep_null_values=True``): they give no tokens but move stream time.
+    ``order`` (default offset) orders each partition's records uniquely.
     Columns: partition, tick_ts, word, count.
     """
-    marked = mark_ticks(records, interval_ms, by=["partition"])
+    marked = mark_ticks(records, interval_ms, by=["partition"], order=order or ["offset"])
     tokens = word_tokens(marked.where(F.col("text").isNotNull())
                          .select("partition", "snapshot_no", "text"))
     snaps = periodic_snapshots(marked, tokens, by=["partition"], item="token")
