@@ -65,17 +65,26 @@ def _blank(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 
 
-def assemble_records(lines: DataFrame, line_chunk: int = LINE_CHUNK) -> DataFrame:
-    """Group lines into records: run, line_no (first line), first_line, continuation.
+def assign_records(lines: DataFrame, line_chunk: int = LINE_CHUNK) -> DataFrame:
+    """Add ``_is_start`` and ``_record``: the first line of the record each line belongs to.
 
-    ``continuation`` is the list of continuation lines in order, with trailing
-    blank lines dropped. Lines before a file's first record are ignored.
+    ``_record`` is the greatest record-start line at or before the line (null
+    for lines before a file's first record).
     """
     starts = (lines.withColumn("_is_start", F.col("line").rlike(RECORD_START))
               .withColumn("_start_no", F.when(F.col("_is_start"), F.col("line_no")))
               .withColumn("_chunk", F.floor(F.col("line_no") / F.lit(line_chunk))))
     owned = running_agg(starts, by=["run"], order=["line_no"], chunk="_chunk",
                         value="_start_no", kind="max", out="_record")
+    return owned.drop("_start_no", "_chunk")
+
+
+def group_records(owned: DataFrame) -> DataFrame:
+    """Lines with ``_record`` grouped into records: run, line_no, first_line, continuation.
+
+    ``continuation`` is the list of continuation lines in order, with trailing
+    blank lines dropped.
+    """
     owned = owned.where(F.col("_record").isNotNull())
     cont = ~F.col("_is_start")
     grouped = owned.groupBy("run", "_record").agg(
@@ -89,6 +98,14 @@ def assemble_records(lines: DataFrame, line_chunk: int = LINE_CHUNK) -> DataFram
         .otherwise(F.transform(kept, lambda c: c["line"])).alias("continuation"))
 
 
+def assemble_records(lines: DataFrame, line_chunk: int = LINE_CHUNK) -> DataFrame:
+    """Group lines into records: run, line_no (first line), first_line, continuation.
+
+    Lines before a file's first record are ignored.
+    """
+    return group_records(assign_records(lines, line_chunk))
+
+
 def parse_records(assembled: DataFrame) -> DataFrame:
     """Typed fields of each record plus ``problem`` (null when well-formed)."""
     fields = F.split("first_line", "\t", 6)

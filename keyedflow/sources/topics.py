@@ -57,8 +57,14 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 def read_topic_stream(spark: SparkSession, path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed topic folder (or one file) as a stream with the fixed record schema."""
+    return read_table_stream(spark, path, RAW_TOPIC_SCHEMA, max_files_per_trigger)
+
+
+def read_table_stream(spark: SparkSession, path: str, schema: T.StructType,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Any Parquet table folder (or one file) as a stream with a fixed schema."""
     folder, name = _split_file_path(path)
-    reader = spark.readStream.schema(RAW_TOPIC_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
