@@ -27,13 +27,16 @@ def approx_distinct_by_key(df: DataFrame, key: str, value: str, out: str,
 
 
 def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Shrink a counter set to ``capacity`` counters: subtract the next count, keep positives."""
+    """Shrink a counter set to ``capacity`` counters by subtracting the next count.
+
+    Counters that reach zero are kept (up to ``capacity``), so that a summary
+    still names enough candidates when many items are equally rare.
+    """
     if len(counts) <= capacity:
         return counts
     ordered = counts.sort_values(ascending=False, kind="stable")
     cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
+    return ordered.iloc[:capacity] - cut
 
 
 def _summaries(item: str, capacity: int):
