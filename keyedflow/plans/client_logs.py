@@ -183,12 +183,14 @@ def rebalance_events(recs: DataFrame) -> DataFrame:
             .dropDuplicates(["run", "line_no", "topic", "partition"]))
 
 
-_PARTITION_W = Window.partitionBy("run", "topic", "partition").orderBy("line_no")
+def _partition_window():
+    """Events of one partition of one run, in line order."""
+    return Window.partitionBy("run", "topic", "partition").orderBy("line_no")
 
 
 def partition_ownership(events: DataFrame) -> DataFrame:
     """One row per ownership spell: run, topic, partition, from_line, owner, from_ts, to_ts."""
-    nxt = events.withColumn("to_ts", F.lead("ts").over(_PARTITION_W))
+    nxt = events.withColumn("to_ts", F.lead("ts").over(_partition_window()))
     return nxt.where(F.col("kind") == "assign").select(
         "run", "topic", "partition", F.col("line_no").alias("from_line"), "owner",
         F.col("ts").alias("from_ts"), "to_ts")
@@ -196,11 +198,11 @@ def partition_ownership(events: DataFrame) -> DataFrame:
 
 def _with_neighbours(events: DataFrame) -> DataFrame:
     """Events with the previous event and the next assign of the same partition."""
-    later = _PARTITION_W.rowsBetween(1, Window.unboundedFollowing)
+    later = _partition_window().rowsBetween(1, Window.unboundedFollowing)
     next_assign = F.first(F.when(F.col("kind") == "assign", F.struct(
         F.col("ts").alias("ts"), F.col("owner").alias("owner"))),
         ignorenulls=True).over(later)
-    return (events.withColumn("_prev", F.lag(F.struct("kind", "owner")).over(_PARTITION_W))
+    return (events.withColumn("_prev", F.lag(F.struct("kind", "owner")).over(_partition_window()))
             .withColumn("_next_assign", next_assign))
 
 
@@ -246,7 +248,7 @@ def rebalance_summary(recs: DataFrame) -> DataFrame:
     settle = (events.where(F.col("kind") == "assign").groupBy("run", "episode")
               .agg(F.max_by("ts", "line_no").alias("_last_assign")))
 
-    later = _PARTITION_W.rowsBetween(1, Window.unboundedFollowing)
+    later = _partition_window().rowsBetween(1, Window.unboundedFollowing)
     next_assign = F.first(F.when(F.col("kind") == "assign", F.struct(
         F.col("ts").alias("ts"), F.col("episode").alias("episode"))),
         ignorenulls=True).over(later)
