@@ -40,7 +40,12 @@ def assert_same_rows(df: DataFrame, expected: list[tuple]) -> None:
 
 
 def assert_frames_equal(a: DataFrame, b: DataFrame) -> None:
-    assert rows_of(a.collect()) == rows_of(b.collect())
+    left, right = rows_of(a.collect()), rows_of(b.collect())
+    if left != right:
+        only_left = set(left) - set(right)
+        only_right = set(right) - set(left)
+        raise AssertionError(f"{len(left)} vs {len(right)} rows; only left {sorted(only_left, key=repr)[:5]}; "
+                             f"only right {sorted(only_right, key=repr)[:5]}")
 
 
 def raw_topic(spark, rows, topic: str = "t"):
