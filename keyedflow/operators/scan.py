@@ -35,20 +35,29 @@ def running_agg(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     unique. ``chunk`` is a column that never decreases along that order. With
     ``inclusive`` the current row counts, otherwise only strictly earlier rows.
     Null values are ignored; a max or min over no value is null, a sum is 0.
+
+    The chunk totals are read off the windowed rows (the running value at each
+    chunk's last row), so the input is shuffled once and both branches of the
+    final join share that shuffle.
     """
     agg = _AGGS[kind]
     keys = [*by, chunk]
-    end = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*keys).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, end))
-    local = df.withColumn("_local", agg(value).over(local_w))
-    per_chunk = df.groupBy(*keys).agg(agg(value).alias("_chunk_total"))
+    w = Window.partitionBy(*keys).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (df.withColumn("_incl", agg(value).over(upto))
+             .withColumn("_rn", F.row_number().over(w)))
+    if inclusive:
+        local = local.withColumn("_local", F.col("_incl"))
+    else:
+        local = local.withColumn(
+            "_local", agg(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    per_chunk = local.groupBy(*keys).agg(F.max_by("_incl", "_rn").alias("_chunk_total"))
     before_w = (Window.partitionBy(*by).orderBy(chunk)
                 .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_chunk.select(*keys, agg("_chunk_total").over(before_w).alias("_carry"))
     joined = local.join(carry, keys)
     return joined.withColumn(out, _combine(kind, F.col("_carry"), F.col("_local"))) \
-                 .drop("_local", "_carry")
+                 .drop("_incl", "_rn", "_local", "_carry")
 
 
 def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[str],
@@ -61,13 +70,13 @@ def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[str],
     """
     keys = [*by, chunk]
     row = F.struct(*[F.col(c) for c in cols])
-    local_w = Window.partitionBy(*keys).orderBy(*order)
-    local = df.withColumn("_prev_local", F.lag(row).over(local_w)) \
-              .withColumn("_first_in_chunk", F.row_number().over(local_w) == 1)
-    last = df.groupBy(*keys).agg(F.max_by(row, F.struct(*order)).alias("_last"))
+    w = Window.partitionBy(*keys).orderBy(*order)
+    local = (df.withColumn("_prev_local", F.lag(row).over(w))
+             .withColumn("_rn", F.row_number().over(w)))
+    last = local.groupBy(*keys).agg(F.max_by(row, "_rn").alias("_last"))
     carry = last.select(*keys, F.lag("_last").over(
         Window.partitionBy(*by).orderBy(chunk)).alias("_carry"))
     joined = local.join(carry, keys)
     return joined.withColumn(
-        out, F.when(F.col("_first_in_chunk"), F.col("_carry")).otherwise(F.col("_prev_local"))
-    ).drop("_prev_local", "_first_in_chunk", "_carry")
+        out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev_local"))
+    ).drop("_prev_local", "_rn", "_carry")

@@ -228,13 +228,16 @@ def with_episodes(recs: DataFrame, line_chunk: int = LINE_CHUNK) -> DataFrame:
         "episode", F.col("episode").cast("int")).drop("_chunk")
 
 
-def rebalance_summary(recs: DataFrame) -> DataFrame:
+def rebalance_summary(recs: DataFrame, materialize: bool = False) -> DataFrame:
     """One row per episode (member join): settle time, revoked, moved, unowned time.
 
     Columns: run, episode, dialect, subscribe_ts, settle_ms, revoked, moved,
-    unowned_ms.
+    unowned_ms. The records with their episode feed five aggregates; with
+    ``materialize`` they are checkpointed once instead of recomputed for each.
     """
     eps = with_episodes(recs)
+    if materialize:
+        eps = eps.checkpoint()
     line_episode = eps.select("run", "line_no", "episode")
     dialect = (eps.groupBy("run").agg(
         F.max(F.col("message").startswith(EAGER_ASSIGN).cast("int")).alias("_eager"))
@@ -336,11 +339,12 @@ def partition_unowned_intervals_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def rebalance_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rebalance_summary(records(_lines(spark, tables_dir)))
+    return rebalance_summary(records(_lines(spark, tables_dir)), materialize=True)
 
 
 def protocol_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return protocol_comparison(rebalance_summary(records(_lines(spark, tables_dir))))
+    return protocol_comparison(rebalance_summary(records(_lines(spark, tables_dir)),
+                                                 materialize=True))
 
 
 def partition_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
