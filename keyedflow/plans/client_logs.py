@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import epoch_millis
 from keyedflow.operators.scan import running_agg
-from keyedflow.session import job_dir
+from keyedflow.session import job_dir, materialize
 from keyedflow.sources.tables import read_table
 
 LINES_TABLE = "client_log_lines"
@@ -228,16 +228,14 @@ def with_episodes(recs: DataFrame, line_chunk: int = LINE_CHUNK) -> DataFrame:
         "episode", F.col("episode").cast("int")).drop("_chunk")
 
 
-def rebalance_summary(recs: DataFrame, materialize: bool = False) -> DataFrame:
+def rebalance_summary(recs: DataFrame) -> DataFrame:
     """One row per episode (member join): settle time, revoked, moved, unowned time.
 
     Columns: run, episode, dialect, subscribe_ts, settle_ms, revoked, moved,
-    unowned_ms. The records with their episode feed five aggregates; with
-    ``materialize`` they are checkpointed once instead of recomputed for each.
+    unowned_ms. The records with their episode feed five aggregates, so they are
+    written once to the checkpoint folder instead of recomputed for each.
     """
-    eps = with_episodes(recs)
-    if materialize:
-        eps = eps.checkpoint()
+    eps = materialize(with_episodes(recs))
     line_episode = eps.select("run", "line_no", "episode")
     dialect = (eps.groupBy("run").agg(
         F.max(F.col("message").startswith(EAGER_ASSIGN).cast("int")).alias("_eager"))
@@ -339,12 +337,11 @@ def partition_unowned_intervals_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def rebalance_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rebalance_summary(records(_lines(spark, tables_dir)), materialize=True)
+    return rebalance_summary(records(_lines(spark, tables_dir)))
 
 
 def protocol_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return protocol_comparison(rebalance_summary(records(_lines(spark, tables_dir)),
-                                                 materialize=True))
+    return protocol_comparison(rebalance_summary(records(_lines(spark, tables_dir))))
 
 
 def partition_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyedflow.functions.text import epoch_millis, utf8_text
 from keyedflow.operators.event_time import OFFSET_CHUNK
 from keyedflow.operators.scan import running_agg
-from keyedflow.session import job_dir
+from keyedflow.session import job_dir, materialize
 from keyedflow.sources.tables import TOPIC_TABLES, read_table, read_topic_table
 from keyedflow.sources.topics import distinct_records
 
@@ -65,8 +65,8 @@ def consumer_lag(commits: DataFrame, offsets: DataFrame,
                           "group_id")
     rows = offsets.select("topic", "partition", "offset", F.lit(1).alias("_w"),
                           F.lit(0).alias("_mark"), F.lit(None).cast("string").alias("group_id"))
-    both = rows.unionByName(marks).withColumn(
-        "_chunk", -F.floor(F.col("offset") / F.lit(offset_chunk)))
+    both = materialize(rows.unionByName(marks).withColumn(
+        "_chunk", -F.floor(F.col("offset") / F.lit(offset_chunk))))
     # Descending offset; at equal offsets the record counts before the marker.
     counted = running_agg(both, by=["topic", "partition"],
                           order=[F.desc("offset"), F.asc("_mark"), F.asc("group_id")],

@@ -19,7 +19,7 @@ from keyedflow.functions.text import epoch_millis, from_millis, join_label, rend
 from keyedflow.operators.aggregates import collect_distinct_ordered
 from keyedflow.operators.event_time import late_records
 from keyedflow.operators.joins import interval_join
-from keyedflow.session import job_dir
+from keyedflow.session import job_dir, materialize
 from keyedflow.sources.tables import read_topic_table
 from keyedflow.sources.topics import decoded, distinct_records
 
@@ -86,7 +86,8 @@ def join_late_records(raws: dict[str, DataFrame],
     parts = []
     for raw in raws.values():
         recs = distinct_records(raw, ["topic", "partition", "offset", "timestamp"])
-        recs = recs.withColumn("ts_ms", epoch_millis("timestamp")).where(F.col("ts_ms") >= 0)
+        recs = materialize(recs.withColumn("ts_ms", epoch_millis("timestamp"))
+                           .where(F.col("ts_ms") >= 0))
         parts.append(late_records(recs, grace_ms=retention_ms))
     out = parts[0]
     for p in parts[1:]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyedflow.functions.text import epoch_millis, utf8_text
 from keyedflow.operators.event_time import OFFSET_CHUNK, late_records
 from keyedflow.operators.scan import previous_row
-from keyedflow.session import job_dir
+from keyedflow.session import job_dir, materialize
 from keyedflow.sources.tables import TOPIC_TABLES, read_topic_table
 from keyedflow.sources.topics import distinct_records, records_with_copies
 
@@ -35,7 +35,8 @@ def topic_late_records(raw: DataFrame, grace_ms: int = 0) -> DataFrame:
     Columns: topic, partition, offset, timestamp, stream_time, lateness_ms.
     """
     recs = distinct_records(raw, ["topic", "partition", "offset", "timestamp"])
-    recs = recs.withColumn("ts_ms", epoch_millis("timestamp")).where(F.col("ts_ms") >= 0)
+    recs = materialize(recs.withColumn("ts_ms", epoch_millis("timestamp"))
+                       .where(F.col("ts_ms") >= 0))
     return late_records(recs, grace_ms=grace_ms).select(
         "topic", "partition", "offset", "timestamp", "stream_time", "lateness_ms")
 
@@ -46,15 +47,18 @@ def late_records_report(raws: list[DataFrame]) -> DataFrame:
 
 def partition_stats(raw: DataFrame) -> DataFrame:
     """One row per (topic, partition) with counts of rows, records, gaps, nulls and lateness."""
-    recs = records_with_copies(raw, ["key", "value", "timestamp"])
+    flags = raw.select("topic", "partition", "offset", "timestamp",
+                       F.col("key").isNull().alias("key_null"),
+                       F.col("value").isNull().alias("value_null"))
+    recs = materialize(records_with_copies(flags, ["timestamp", "key_null", "value_null"]))
     ts_ms = epoch_millis("timestamp")
     valid_ts = F.when(ts_ms >= 0, F.col("timestamp"))
     stats = recs.groupBy("topic", "partition").agg(
         F.sum("copies").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("records"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-        F.count(F.when(F.col("key").isNull(), 1)).cast("long").alias("null_keys"),
-        F.count(F.when(F.col("value").isNull(), 1)).cast("long").alias("null_values"),
+        F.count(F.when(F.col("key_null"), 1)).cast("long").alias("null_keys"),
+        F.count(F.when(F.col("value_null"), 1)).cast("long").alias("null_values"),
         F.count(F.when(ts_ms < 0, 1)).cast("long").alias("negative_ts"),
         F.min(valid_ts).alias("min_ts"), F.max(valid_ts).alias("max_ts"))
     timed = (recs.select("topic", "partition", "offset", "timestamp", ts_ms.alias("ts_ms"))
@@ -109,7 +113,7 @@ def drop_retry_duplicates(raw: DataFrame, offset_chunk: int = OFFSET_CHUNK) -> D
     offset, key, value (decoded), timestamp.
     """
     recs = distinct_records(raw, ["partition", "offset", "key", "value", "timestamp"])
-    recs = recs.withColumn("_chunk", F.floor(F.col("offset") / F.lit(offset_chunk)))
+    recs = materialize(recs.withColumn("_chunk", F.floor(F.col("offset") / F.lit(offset_chunk))))
     with_prev = previous_row(recs, by=["partition"], order=["offset"], chunk="_chunk",
                              cols=["key", "value", "timestamp"], out="_prev")
     retry = (F.col("_prev").isNotNull()

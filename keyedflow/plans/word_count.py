@@ -30,7 +30,7 @@ from keyedflow.operators.aggregates import count_by_key, count_by_partition
 from keyedflow.operators.changelog import count_changelog
 from keyedflow.operators.event_time import mark_ticks, periodic_snapshots
 from keyedflow.operators.sketches import heavy_hitters
-from keyedflow.session import job_dir
+from keyedflow.session import job_dir, materialize
 from keyedflow.sources.tables import read_topic_table
 from keyedflow.sources.topics import distinct_records
 
@@ -104,10 +104,21 @@ def word_count_snapshots(records: DataFrame, interval_ms: int = SNAPSHOT_INTERVA
     ``keep_null_values=True``): they give no tokens but move stream time.
     ``order`` (default offset) orders each partition's records uniquely.
     Columns: partition, tick_ts, word, count.
+
+    With the default order, (partition, offset) identifies a record, so ticks
+    are marked on positions and times only; that narrow table is written once
+    and joined back to the texts by position.
     """
-    marked = mark_ticks(records, interval_ms, by=["partition"], order=order or ["offset"])
-    tokens = word_tokens(marked.where(F.col("text").isNotNull())
-                         .select("partition", "snapshot_no", "text"))
+    if order is None:
+        positions = records.select("partition", "offset", "ts_ms")
+        marked = materialize(mark_ticks(positions, interval_ms, by=["partition"]))
+        texts = records.where(F.col("text").isNotNull()).select("partition", "offset", "text")
+        with_snap = texts.join(marked.select("partition", "offset", "snapshot_no"),
+                               ["partition", "offset"])
+    else:
+        marked = mark_ticks(records, interval_ms, by=["partition"], order=order)
+        with_snap = marked.where(F.col("text").isNotNull())
+    tokens = word_tokens(with_snap.select("partition", "snapshot_no", "text"))
     snaps = periodic_snapshots(marked, tokens, by=["partition"], item="token")
     return snaps.select("partition", "tick_ts", F.col("token").alias("word"), "count")
 

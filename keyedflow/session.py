@@ -58,3 +58,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of the job called ``name``."""
     return f"{checkpoint_root(spark)}/keyedflow/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the session's checkpoint folder and continue from there.
+
+    Used where a narrow intermediate feeds several branches of a job (each
+    running aggregate reads its input twice): the intermediate is computed
+    once, and a lost executor restarts from the written copy instead of from
+    the source tables.
+    """
+    return df.checkpoint(eager=True)
