@@ -55,11 +55,24 @@ def running_agg(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     before_w = (Window.partitionBy(*by).orderBy(chunk)
                 .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_chunk.select(*keys, agg("_chunk_total").over(before_w).alias("_carry"))
-    joined = local.join(carry, keys)
+    joined = _join_on_keys(local, carry, keys)
     return joined.withColumn(out, _combine(kind, F.col("_carry"), F.col("_local"))) \
                  .drop("_incl", "_rn", "_local", "_carry")
 
 
+def _join_on_keys(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each row to its chunk's carry row, null keys included.
+
+    Null-safe equality keeps rows whose key is null, and adds no inferred
+    not-null filters, so the rows side stays identical to the input of the
+    chunk totals and Spark reuses one shuffle for both.
+    """
+    renamed = carry.select(*[F.col(k).alias(f"_carry_{k}") for k in keys],
+                           *[c for c in carry.columns if c not in keys])
+    cond = [rows[k].eqNullSafe(renamed[f"_carry_{k}"]) for k in keys]
+    return rows.join(renamed, cond).drop(*[f"_carry_{k}" for k in keys])
+
+
 def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[str],
                  chunk: str, cols: Sequence[str], out: str) -> DataFrame:
     """Add ``out``: a struct of ``cols`` from the previous row of the ``by`` group.
@@ -76,7 +89,7 @@ def previous_row(df: DataFrame, by: Sequence[str], order: Sequence[str],
     last = local.groupBy(*keys).agg(F.max_by(row, "_rn").alias("_last"))
     carry = last.select(*keys, F.lag("_last").over(
         Window.partitionBy(*by).orderBy(chunk)).alias("_carry"))
-    joined = local.join(carry, keys)
+    joined = _join_on_keys(local, carry, keys)
     return joined.withColumn(
         out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev_local"))
     ).drop("_prev_local", "_rn", "_carry")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from keyedflow.functions.text import (
     epoch_millis,
     explode_tokens,
+    from_millis,
     long_to_bytes,
     utf8_bytes,
     utf8_text,
@@ -88,12 +89,14 @@ def word_count_changelog(records: DataFrame, chunk_ms: int = CHANGELOG_CHUNK_MS)
     Occurrences are ordered by (timestamp, partition, offset, pos). Columns:
     partition, offset, pos, word, count, ts.
     """
-    tokens = word_tokens(records).withColumn(
+    # Only the ordering columns travel with the tokens, so both branches of the
+    # running count read the same shuffled rows and Spark computes them once.
+    tokens = word_tokens(records.select("partition", "offset", "ts_ms", "text")).withColumn(
         "_chunk", F.floor(F.col("ts_ms") / F.lit(chunk_ms)))
     log = count_changelog(tokens, key="token",
                           order=["ts_ms", "partition", "offset", "pos"], chunk="_chunk")
     return log.select("partition", "offset", F.col("pos").cast("int").alias("pos"),
-                      F.col("token").alias("word"), "count", F.col("timestamp").alias("ts"))
+                      F.col("token").alias("word"), "count", from_millis("ts_ms").alias("ts"))
 
 
 def word_count_snapshots(records: DataFrame, interval_ms: int = SNAPSHOT_INTERVAL_MS,
