@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyedflow.functions.text import epoch_millis, utf8_text
+from keyedflow.functions.text import (
+    bytes_to_long,
+    epoch_millis,
+    long_to_bytes,
+    utf8_bytes,
+    utf8_text,
+)
 from keyedflow.operators.scan import running_agg
 
 HEADER_TYPE = T.ArrayType(T.StructType([
@@ -127,6 +133,22 @@ def decoded(raw: DataFrame, keep_negative: bool = True) -> DataFrame:
     return out
 
 
+def encode_records(records: DataFrame, value_type: str = "string") -> DataFrame:
+    """Typed records back to wire form: key as UTF-8 bytes, value as bytes.
+
+    ``value_type`` is ``string`` (UTF-8) or ``long`` (8 bytes, big-endian).
+    Other columns are kept.
+    """
+    value = utf8_bytes("value") if value_type == "string" else long_to_bytes("value")
+    return records.withColumn("key", utf8_bytes("key")).withColumn("value", value)
+
+
+def decode_records(raw: DataFrame, value_type: str = "string") -> DataFrame:
+    """Wire-form records to typed ones: key as text, value as text or a long."""
+    value = utf8_text("value") if value_type == "string" else bytes_to_long("value")
+    return raw.withColumn("key", utf8_text("key")).withColumn("value", value)
+
+
 def decode_topic(raw: DataFrame) -> DataFrame:
     """Typed records: partition, offset, timestamp, key and value as text."""
     return decoded(raw).select("partition", "offset", "timestamp", "key", "value")

@@ -85,3 +85,13 @@ def test_utf8_decoding_matches_replacement_rule(spark):
     df = spark.createDataFrame([(c,) for c in cases], "b binary")
     got = [r["t"] for r in df.select(utf8_text("b").alias("t")).collect()]
     assert got == [None if c is None else c.decode("utf-8", "replace") for c in cases]
+
+
+def test_record_codec_round_trip(spark):
+    from keyedflow.sources.topics import decode_records, encode_records
+    df = spark.createDataFrame([("a", 258), ("", -1), (None, None)], "key string, value long")
+    back = decode_records(encode_records(df, "long"), "long")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    text = spark.createDataFrame([("k", "caf\u00e9"), (None, None)], "key string, value string")
+    assert sorted(map(tuple, decode_records(encode_records(text)).collect()), key=repr) == \
+        sorted(map(tuple, text.collect()), key=repr)

@@ -167,3 +167,16 @@ def test_log_ingest_out_of_order_lines(spark, data_dir, tmp_path):
     got = monitors.ingested_records(spark, str(out))
     assert got.select("run", "line_no").distinct().count() == got.count()
     assert_frames_equal(got, parse_client_logs(lines)[0])
+
+
+def test_topic_sink_writes_each_batch_once(spark, data_dir, word_files, tmp_path):
+    from keyedflow.streaming.common import start_topic_sink
+    from keyedflow.streaming.ingest import decoded_stream
+
+    def start(stream, out, ck):
+        return start_topic_sink(decoded_stream(stream), out, ck)
+
+    out, _ = run_in_two_goes(spark, word_files, tmp_path, start)
+    written = spark.read.parquet(str(out)).drop("batch_id")
+    batch = decode_topic(read_topic_table(spark, str(data_dir / "sf0.001"), "word_topic"))
+    assert_frames_equal(written, batch)
