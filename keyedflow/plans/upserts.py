@@ -3,9 +3,10 @@
 A stored table lives in a folder with two parts:
 
 * ``versions/v=N``: the table after the N-th applied batch;
-* ``log/batch=B``: one row per applied batch with the version it produced.
+* ``log/``: one empty marker file ``B@N`` per applied batch B and the version N
+  it produced.
 
-Applying a batch writes ``versions/v=N+1`` and then its log row. A batch
+Applying a batch writes ``versions/v=N+1`` and then its marker. A batch
 already in the log is skipped, so re-applying it changes nothing; a merge that
 failed before its log row was written is simply redone into the same version
 folder. Each merge is one Spark job over the stored table and the batch.
@@ -26,33 +27,26 @@ from pyspark.sql import types as T
 from keyedflow.functions.text import render_list
 from keyedflow.operators.aggregates import collect_distinct_ordered, first_occurrences
 from keyedflow.plans.inverted_index import ORDER, org_pkc_records
-from keyedflow.plans.word_count import text_records, word_count
+from keyedflow.plans.word_count import text_records, word_tokens
 from keyedflow.session import job_dir
+from keyedflow.sources.files import list_names, touch
 from keyedflow.sources.tables import read_topic_table
 
 DAY_MS = 24 * 60 * 60 * 1000
 
-LOG_SCHEMA = T.StructType([T.StructField("batch", T.StringType()),
-                           T.StructField("version", T.LongType())])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def applied_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The log of applied batches: batch, version."""
-    if not _exists(spark, f"{table_dir}/log"):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{table_dir}/log").select("batch", "version")
+def applied_batches(spark: SparkSession, table_dir: str) -> dict[str, int]:
+    """Applied batches and the versions they produced, from the log markers."""
+    log = {}
+    for name in list_names(spark, f"{table_dir}/log"):
+        if "@" in name:
+            batch, version = name.rsplit("@", 1)
+            log[batch] = int(version)
+    return log
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int:
     """Version number of the stored table (0 when nothing was applied)."""
-    row = applied_batches(spark, table_dir).agg(F.max("version")).first()
-    return int(row[0]) if row and row[0] is not None else 0
+    return max(applied_batches(spark, table_dir).values(), default=0)
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int,
@@ -68,10 +62,10 @@ def apply_batches(spark: SparkSession, table_dir: str,
                   schema: T.StructType) -> int:
     """Merge each ``(batch_id, make_batch)`` in turn unless the batch was applied already.
 
-    The log is read once (one row per applied batch). Returns the version of
-    the stored table after the last batch.
+    The log is listed once. Returns the version of the stored table after the
+    last batch.
     """
-    log = {r["batch"]: r["version"] for r in applied_batches(spark, table_dir).collect()}
+    log = applied_batches(spark, table_dir)
     version = max(log.values(), default=0)
     for batch_id, make_batch in batches:
         if batch_id in log:
@@ -79,8 +73,7 @@ def apply_batches(spark: SparkSession, table_dir: str,
         merged = merge(read_version(spark, table_dir, version, schema), make_batch())
         merged.write.mode("overwrite").parquet(f"{table_dir}/versions/v={version + 1}")
         version += 1
-        spark.createDataFrame([(batch_id, version)], LOG_SCHEMA).coalesce(1) \
-            .write.mode("overwrite").parquet(f"{table_dir}/log/batch={batch_id}")
+        touch(spark, f"{table_dir}/log/{batch_id}@{version}")
         log[batch_id] = version
     return version
 
@@ -126,8 +119,8 @@ def stage_daily_batches(records: DataFrame, path: str) -> None:
 
 
 def read_batch(spark: SparkSession, path: str, day: str) -> DataFrame:
-    """One staged daily batch; the day filter prunes to its folder."""
-    return spark.read.parquet(path).where(F.col("day") == F.lit(day).cast("date"))
+    """One staged daily batch, read from its own folder."""
+    return spark.read.parquet(f"{path}/day={day}")
 
 
 def staged_days(spark: SparkSession, path: str) -> list[str]:
@@ -135,9 +128,18 @@ def staged_days(spark: SparkSession, path: str) -> list[str]:
     return [r["day"].isoformat() for r in rows]
 
 
+def _day_tokens(spark: SparkSession, batches_path: str, day: str) -> DataFrame:
+    """One row (word, 1) per token of the day's records, merged in one aggregation."""
+    tokens = word_tokens(read_batch(spark, batches_path, day).select("text"))
+    return tokens.select(F.col("token").alias("word"), F.lit(1).cast("long").alias("count"))
+
+
 def word_count_upsert(spark: SparkSession, batches_path: str, table_dir: str) -> DataFrame:
-    """Merge staged daily batches of text records into the stored word counts."""
-    batches = [(day, lambda day=day: word_count(read_batch(spark, batches_path, day)))
+    """Merge staged daily batches of text records into the stored word counts.
+
+    Each merge is one aggregation over the stored counts and the day's tokens.
+    """
+    batches = [(day, lambda day=day: _day_tokens(spark, batches_path, day))
                for day in staged_days(spark, batches_path)]
     version = apply_batches(spark, table_dir, batches, merge_counts, COUNT_SCHEMA)
     return read_version(spark, table_dir, version, COUNT_SCHEMA)
@@ -146,8 +148,8 @@ def word_count_upsert(spark: SparkSession, batches_path: str, table_dir: str) ->
 def inverted_index_upsert(spark: SparkSession, batches_path: str, table_dir: str) -> DataFrame:
     """Merge staged daily batches of org-to-pkc records into the stored index."""
     def pairs_of(day: str) -> DataFrame:
-        return first_occurrences(read_batch(spark, batches_path, day), "pkc", "org", ORDER) \
-            .select(*PAIR_SCHEMA.fieldNames())
+        # The day's records go straight into the merge's single aggregation.
+        return read_batch(spark, batches_path, day).select(*PAIR_SCHEMA.fieldNames())
 
     batches = [(day, lambda day=day: pairs_of(day)) for day in staged_days(spark, batches_path)]
     version = apply_batches(spark, table_dir, batches, merge_pairs, PAIR_SCHEMA)

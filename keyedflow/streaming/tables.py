@@ -11,23 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from keyedflow.sources.files import exists, list_names
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers under ``path`` (folders ``v=N`` with a success marker)."""
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
     found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+    for name in list_names(spark, path):
+        if name.startswith("v=") and exists(spark, f"{path}/{name}/_SUCCESS"):
             found.append(int(name[2:]))
     return sorted(found)
 
