@@ -137,3 +137,15 @@ def test_publish_small_chunks(spark):
     a = publish(recs, 3, chunk_ms=10**9)
     b = publish(recs, 3, chunk_ms=100)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_list_prefixes_in_small_chunks_match(spark, data_dir):
+    from keyedflow.operators.changelog import list_changelog
+    from keyedflow.sources.tables import read_topic_table
+    recs = ii.org_pkc_records(read_topic_table(spark, str(data_dir / "sf0.001"), "org_pkc_topic"))
+    wide = list_changelog(recs, "pkc", "org", ii.ORDER, chunk="_c", emit="change", out="orgs")
+    narrow = list_changelog(recs, "pkc", "org", ii.ORDER, chunk="_c", emit="change", out="orgs",
+                            chunk_size=2)
+    assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, narrow.collect()))
+    longest = max(len(r["orgs"]) for r in narrow.collect())
+    assert longest > 0
