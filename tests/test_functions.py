@@ -32,7 +32,7 @@ TOKEN_CASES = [
 
 
 def python_tokens(text: str) -> list[str]:
-    """Reference split: lower-case, split on non-word runs, drop trailing empties."""
+    """Plain Python split: lower-case, split on non-word runs, drop trailing empties."""
     import re
 
     parts = re.split(r"[^A-Za-z0-9_]+", text.lower())
@@ -44,7 +44,7 @@ def python_tokens(text: str) -> list[str]:
 
 
 @pytest.mark.parametrize("text,tokens", TOKEN_CASES)
-def test_reference_split_agrees_with_cases(text, tokens):
+def test_plain_split_agrees_with_cases(text, tokens):
     assert python_tokens(text) == tokens
 
 
