@@ -44,13 +44,20 @@ def split_topic(spark, table: Path, out: Path) -> list[Path]:
 
 
 def feed(files: list[Path], into: Path, upto: int) -> None:
-    """Copy the first ``upto`` files into the source folder, one file each."""
+    """Copy the first ``upto`` files into the source folder, one file each.
+
+    The file source takes new files in modification-time order, so each copy
+    gets a strictly later time than the one before.
+    """
+    import os
     into.mkdir(parents=True, exist_ok=True)
+    base = 1_700_000_000
     for i, folder in enumerate(files[:upto]):
         for f in folder.glob("*.parquet"):
             target = into / f"{i:03d}-{f.name}"
             if not target.exists():
                 target.write_bytes(f.read_bytes())
+                os.utime(target, (base + 60 * i, base + 60 * i))
 
 
 @pytest.fixture(scope="module")
