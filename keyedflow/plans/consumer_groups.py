@@ -8,7 +8,7 @@ offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import epoch_millis, utf8_text
@@ -103,6 +103,26 @@ def commit_rewinds(commits: DataFrame, chunk_ms: int = COMMIT_CHUNK_MS) -> DataF
                         (F.col("previous_max") - F.col("committed_offset")).alias("rewound"))
 
 
+def commit_progress_per_minute(commits: DataFrame) -> DataFrame:
+    """Per group, topic partition and minute: commits, last committed offset, advance.
+
+    The last offset of a minute is that of its latest commit (ties to the
+    greater offset); ``advance`` is its change since the previous minute with
+    commits (null for the first). A stalled consumer shows minutes with
+    commits and zero advance. Columns: group_id, topic, partition, minute,
+    commits, last_offset, advance.
+    """
+    keys = ["group_id", "topic", "partition"]
+    per_minute = (distinct_commits(commits)
+                  .withColumn("minute", F.date_trunc("minute", "commit_ts"))
+                  .groupBy(*keys, "minute").agg(
+                      F.count(F.lit(1)).cast("long").alias("commits"),
+                      F.max_by("committed_offset", F.struct("commit_ts", "committed_offset"))
+                      .alias("last_offset")))
+    w = Window.partitionBy(*keys).orderBy("minute")
+    return per_minute.withColumn("advance", F.col("last_offset") - F.lag("last_offset").over(w))
+
+
 def busiest_group(commits: DataFrame) -> str:
     """The group with the most commit rows (ties: smallest id)."""
     top = (commits.groupBy("group_id").agg(F.count(F.lit(1)).alias("_rows"))
@@ -147,6 +167,10 @@ def consumer_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumer_lag(_commits(spark, tables_dir), topic_offsets(raws))
 
 
+def commit_progress_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return commit_progress_per_minute(_commits(spark, tables_dir))
+
+
 def commit_rewinds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commit_rewinds(_commits(spark, tables_dir))
 
