@@ -24,10 +24,23 @@ COMMITS_TABLE = "offset_commits"
 COMMIT_CHUNK_MS = 24 * 60 * 60 * 1000
 
 
+POSITION_COLUMNS = ["group_id", "topic", "partition", "commit_ts", "committed_offset"]
+
+
 def distinct_commits(commits: DataFrame) -> DataFrame:
+    """Commit rows with identical rows once."""
     return commits.dropDuplicates()
 
 
+def distinct_positions(commits: DataFrame) -> DataFrame:
+    """Distinct (group, topic, partition, time, offset) commits.
+
+    Latest positions and rewinds depend only on these columns, and repeats
+    never change them, so the scan reads just these five.
+    """
+    return commits.select(*POSITION_COLUMNS).dropDuplicates()
+
+
 def latest_commits(commits: DataFrame) -> DataFrame:
     """group_id, topic, partition, committed_offset, commit_ts of each latest commit."""
     latest = F.max_by(F.struct("committed_offset", "commit_ts"),
@@ -57,7 +70,7 @@ def consumer_lag(commits: DataFrame, offsets: DataFrame,
     merged into the offsets as markers and a running count from the top of
     the log is taken at each marker, computed in offset chunks.
     """
-    latest = latest_commits(distinct_commits(commits))
+    latest = latest_commits(distinct_positions(commits))
     ends = offsets.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("log_end_offset"))
     marks = latest.select("topic", "partition", F.col("committed_offset").alias("offset"),
@@ -90,13 +103,12 @@ def commit_rewinds(commits: DataFrame, chunk_ms: int = COMMIT_CHUNK_MS) -> DataF
     commit_ts, committed_offset, previous_max, rewound.
     """
     keys = ["group_id", "topic", "partition"]
-    per_instant = (distinct_commits(commits)
+    per_instant = (distinct_positions(commits)
                    .groupBy(*keys, "commit_ts").agg(F.max("committed_offset").alias("_max"))
                    .withColumn("_chunk", F.floor(epoch_millis("commit_ts") / F.lit(chunk_ms))))
     prev = running_agg(per_instant, by=keys, order=["commit_ts"], chunk="_chunk",
                        value="_max", kind="max", out="previous_max", inclusive=False)
-    found = (distinct_commits(commits).select(*keys, "commit_ts", "committed_offset")
-             .dropDuplicates()
+    found = (distinct_positions(commits)
              .join(prev.select(*keys, "commit_ts", "previous_max"), [*keys, "commit_ts"])
              .where(F.col("committed_offset") < F.col("previous_max")))
     return found.select(*keys, "commit_ts", "committed_offset", "previous_max",
@@ -140,7 +152,7 @@ def resume_from_committed(commits: DataFrame, raw: DataFrame, topic: str,
     offset. Columns: partition, offset, key, value (decoded), timestamp.
     """
     mine = commits.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
-    positions = latest_commits(distinct_commits(mine)).select(
+    positions = latest_commits(distinct_positions(mine)).select(
         "partition", F.col("committed_offset").alias("_from"))
     recs = distinct_records(raw, ["partition", "offset", "key", "value", "timestamp"])
     read = (recs.join(positions, "partition", "left")
