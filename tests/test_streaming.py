@@ -187,3 +187,16 @@ def test_topic_sink_writes_each_batch_once(spark, data_dir, word_files, tmp_path
     written = spark.read.parquet(str(out)).drop("batch_id")
     batch = decode_topic(read_topic_table(spark, str(data_dir / "sf0.001"), "word_topic"))
     assert_frames_equal(written, batch)
+
+
+def test_ordered_ingest_keeps_one_mark_per_partition(spark, data_dir, word_files, tmp_path):
+    def start(stream, out, ck):
+        return ingest.start_ordered_topic_ingest(spark, stream, out, str(tmp_path / "marks"), ck)
+
+    out, _ = run_in_two_goes(spark, word_files, tmp_path, start)
+    written = spark.read.parquet(str(out)).drop("batch_id")
+    batch = decode_topic(read_topic_table(spark, str(data_dir / "sf0.001"), "word_topic"))
+    assert_frames_equal(written, batch)
+    from keyedflow.streaming.tables import read_latest
+    marks = read_latest(spark, str(tmp_path / "marks"), ingest.MARK_SCHEMA)
+    assert marks.count() == batch.select("partition").distinct().count()
