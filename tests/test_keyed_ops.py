@@ -149,3 +149,23 @@ def test_list_prefixes_in_small_chunks_match(spark, data_dir):
     assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, narrow.collect()))
     longest = max(len(r["orgs"]) for r in narrow.collect())
     assert longest > 0
+
+
+def test_hot_key_is_split_and_counted_exactly(spark):
+    from keyedflow.operators.changelog import count_changelog
+    rng = random.Random(11)
+    # One word carries a third of all occurrences, spread over time.
+    rows = [("hot" if i % 3 == 0 else f"w{rng.randrange(200)}", i * 37 % 100_000, i)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "token string, ts_ms long, seq long").withColumn(
+        "_chunk", F.floor(F.col("ts_ms") / 5_000))
+    log = count_changelog(df, key="token", order=["ts_ms", "seq"], chunk="_chunk")
+    got = {(r["token"], r["seq"]): r["count"] for r in log.collect()}
+    expect = {}
+    seen = {}
+    for token, ts, seq in sorted(rows, key=lambda r: (r[1], r[2])):
+        seen[token] = seen.get(token, 0) + 1
+        expect[(token, seq)] = seen[token]
+    assert got == expect
+    hot_chunks = df.where("token = 'hot'").select("_chunk").distinct().count()
+    assert hot_chunks >= 10
