@@ -76,8 +76,13 @@ def consumer_lag(commits: DataFrame, offsets: DataFrame,
     marks = latest.select("topic", "partition", F.col("committed_offset").alias("offset"),
                           F.lit(0).alias("_w"), F.lit(1).alias("_mark"),
                           "group_id")
-    rows = offsets.select("topic", "partition", "offset", F.lit(1).alias("_w"),
-                          F.lit(0).alias("_mark"), F.lit(None).cast("string").alias("group_id"))
+    # Only offsets at or above the oldest committed position of a partition can
+    # be behind any group, so the suffix count runs over that tail alone.
+    floor = latest.groupBy("topic", "partition").agg(F.min("committed_offset").alias("_floor"))
+    tail = (offsets.join(floor, ["topic", "partition"])
+            .where(F.col("offset") >= F.col("_floor")).drop("_floor"))
+    rows = tail.select("topic", "partition", "offset", F.lit(1).alias("_w"),
+                       F.lit(0).alias("_mark"), F.lit(None).cast("string").alias("group_id"))
     both = materialize(rows.unionByName(marks).withColumn(
         "_chunk", -F.floor(F.col("offset") / F.lit(offset_chunk))))
     # Descending offset; at equal offsets the record counts before the marker.
