@@ -7,7 +7,11 @@ gets a fresh sub-folder, so reruns never overwrite each other.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +73,22 @@ def materialize(df):
     the source tables.
     """
     return df.checkpoint(eager=True)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, unless PYTHONPATH already names its folder there.
+
+    Functions that run in Python workers are loaded by module name, so the
+    workers must be able to import the package. Done once per Spark context.
+    """
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
+    on_path = {os.path.realpath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p}
+    if str(package.parent) in on_path or getattr(context, "_keyedflow_shipped", False):
+        return
+    archive = Path(tempfile.mkdtemp(prefix="keyedflow-")) / "keyedflow.zip"
+    with zipfile.ZipFile(archive, "w") as z:
+        for f in sorted(package.rglob("*")):
+            if f.suffix in (".py", ".sql"):
+                z.write(f, f.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    context._keyedflow_shipped = True
