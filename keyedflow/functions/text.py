@@ -54,13 +54,9 @@ def explode_tokens(df: DataFrame, text: str, pos: str = "pos",
                    token: str = "token") -> DataFrame:
     """One row per token of ``text`` with its 0-based position; other columns kept."""
     keep = [c for c in df.columns if c != text]
-    parts = word_parts(text)
-    exploded = df.select(*keep, F.posexplode(parts).alias(pos, token),
-                         F.size(parts).alias("_n_parts"),
-                         F.exists(parts, lambda p: p != "").alias("_any_word"))
-    kept = exploded.where((F.col(token) != "") | (
-        (F.col(pos) == 0) & ((F.col("_n_parts") == 1) | F.col("_any_word"))))
-    return kept.drop("_n_parts", "_any_word")
+    # Dropped parts are last or the only ones, so filtering first leaves positions as they are,
+    # and only the tokens, not the whole text, go with each row.
+    return df.select(*keep, F.posexplode(tokenize(text)).alias(pos, token))
 
 
 def render_list(arr: Column | str) -> Column:
