@@ -27,8 +27,9 @@ ENV_LKC_TOPIC = "env_lkc_topic"
 ORG_ENV_TOPIC = "org_env_topic"
 
 JOIN_WINDOW_MS = 5 * 60 * 1000
-# Default grace of a five-minute join window: 24 hours minus the window.
-JOIN_GRACE_MS = 24 * 60 * 60 * 1000 - JOIN_WINDOW_MS
+# How long the join keeps records, and its grace: 24 hours less the window on both sides.
+JOIN_RETENTION_MS = 24 * 60 * 60 * 1000
+JOIN_GRACE_MS = JOIN_RETENTION_MS - 2 * JOIN_WINDOW_MS
 PAIR_ORDER = ["ts_ms", "lkc_partition", "lkc_offset", "org_partition", "org_offset"]
 
 
@@ -77,7 +78,7 @@ def org_lkc_reach(lkcs: DataFrame, orgs: DataFrame, within_ms: int = JOIN_WINDOW
 
 
 def join_late_records(raws: dict[str, DataFrame],
-                      retention_ms: int = JOIN_WINDOW_MS + JOIN_GRACE_MS) -> DataFrame:
+                      retention_ms: int = JOIN_RETENTION_MS) -> DataFrame:
     """Records too late for the join: timestamp below stream time minus retention.
 
     ``raws`` maps a table name to its landed rows. Columns: topic, partition,
