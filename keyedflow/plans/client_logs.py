@@ -177,9 +177,10 @@ def rebalance_events(recs: DataFrame) -> DataFrame:
         "run", "line_no", "ts", "kind", "owner",
         F.regexp_extract("_item", r"^(.*)-([0-9]+)$", 1).alias("topic"),
         F.regexp_extract("_item", r"^(.*)-([0-9]+)$", 2).alias("_p"))
-    return (parsed.where(F.col("_p") != "")
-            .select("run", "line_no", "ts", "kind", "owner", "topic",
-                    F.col("_p").cast("int").alias("partition"))
+    # A number too large for a partition is no partition.
+    return (parsed.select("run", "line_no", "ts", "kind", "owner", "topic",
+                          F.col("_p").try_cast("int").alias("partition"))
+            .where(F.col("partition").isNotNull())
             .dropDuplicates(["run", "line_no", "topic", "partition"]))
 
 
@@ -196,14 +197,21 @@ def partition_ownership(events: DataFrame) -> DataFrame:
         F.col("ts").alias("from_ts"), "to_ts")
 
 
+def _next_assign(*cols: str) -> Column:
+    """A struct of ``cols`` from the next assign of the same partition.
+
+    Read backwards, that is the last assign before the row. Spark keeps such a
+    running value; a frame to the end of the partition it would redo for each row.
+    """
+    backwards = (Window.partitionBy("run", "topic", "partition").orderBy(F.desc("line_no"))
+                 .rowsBetween(Window.unboundedPreceding, -1))
+    return F.last(F.when(F.col("kind") == "assign", F.struct(*cols)), ignorenulls=True).over(backwards)
+
+
 def _with_neighbours(events: DataFrame) -> DataFrame:
     """Events with the previous event and the next assign of the same partition."""
-    later = _partition_window().rowsBetween(1, Window.unboundedFollowing)
-    next_assign = F.first(F.when(F.col("kind") == "assign", F.struct(
-        F.col("ts").alias("ts"), F.col("owner").alias("owner"))),
-        ignorenulls=True).over(later)
     return (events.withColumn("_prev", F.lag(F.struct("kind", "owner")).over(_partition_window()))
-            .withColumn("_next_assign", next_assign))
+            .withColumn("_next_assign", _next_assign("ts", "owner")))
 
 
 def partition_unowned_intervals(events: DataFrame) -> DataFrame:
@@ -249,11 +257,7 @@ def rebalance_summary(recs: DataFrame) -> DataFrame:
     settle = (events.where(F.col("kind") == "assign").groupBy("run", "episode")
               .agg(F.max_by("ts", "line_no").alias("_last_assign")))
 
-    later = _partition_window().rowsBetween(1, Window.unboundedFollowing)
-    next_assign = F.first(F.when(F.col("kind") == "assign", F.struct(
-        F.col("ts").alias("ts"), F.col("episode").alias("episode"))),
-        ignorenulls=True).over(later)
-    revokes = (events.withColumn("_next", next_assign).where(F.col("kind") == "revoke")
+    revokes = (events.withColumn("_next", _next_assign("ts", "episode")).where(F.col("kind") == "revoke")
                .join(episodes.select("run", "episode", "_end_ts"), ["run", "episode"]))
     gap_end = F.when(F.col("_next.episode") == F.col("episode"), F.col("_next.ts")) \
                .otherwise(F.col("_end_ts"))
@@ -302,9 +306,9 @@ def partition_progress(recs: DataFrame) -> DataFrame:
     offsets = recs.where(F.col("message").rlike(OFFSET_PATTERN)).select(
         "run", "line_no",
         F.regexp_extract("message", OFFSET_PATTERN, 1).alias("topic"),
-        F.regexp_extract("message", OFFSET_PATTERN, 2).cast("int").alias("partition"),
+        F.regexp_extract("message", OFFSET_PATTERN, 2).try_cast("int").alias("partition"),
         F.regexp_extract("message", OFFSET_PATTERN, 3).try_cast("bigint").alias("k"))
-    per = (offsets.where(F.col("k").isNotNull())
+    per = (offsets.where(F.col("k").isNotNull() & F.col("partition").isNotNull())
            .groupBy("run", "topic", "partition").agg(
                F.min_by("k", "line_no").alias("first_offset"),
                F.max_by("k", "line_no").alias("last_offset"))
@@ -323,9 +327,10 @@ def parse_client_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = job_dir(spark, "client_log_records")
     parsed = parse_records(assemble_records(log_lines(_lines(spark, tables_dir))))
     status = F.when(F.col("problem").isNull(), "ok").otherwise("malformed")
-    parsed.withColumn("status", status).write.mode("overwrite") \
-        .partitionBy("status").parquet(base)
-    return spark.read.parquet(f"{base}/status=ok").select(*RECORD_COLUMNS)
+    parsed = parsed.withColumn("status", status)
+    parsed.write.mode("overwrite").partitionBy("status").parquet(base)
+    written = spark.read.schema(parsed.schema).parquet(base)
+    return written.where(F.col("status") == "ok").select(*RECORD_COLUMNS)
 
 
 def partition_ownership_job(spark: SparkSession, tables_dir: str) -> DataFrame:

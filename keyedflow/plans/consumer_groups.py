@@ -159,9 +159,11 @@ def resume_from_committed(commits: DataFrame, raw: DataFrame, topic: str,
     mine = commits.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
     positions = latest_commits(distinct_positions(mine)).select(
         "partition", F.col("committed_offset").alias("_from"))
-    recs = distinct_records(raw, ["partition", "offset", "key", "value", "timestamp"])
-    read = (recs.join(positions, "partition", "left")
-            .where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))))
+    # One row per topic partition: small enough to send to every task, so records below the
+    # position are dropped where they are read.
+    wanted = (raw.join(F.broadcast(positions), "partition", "left")
+              .where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from"))))
+    read = distinct_records(wanted, ["partition", "offset", "key", "value", "timestamp"])
     return read.select("partition", "offset", utf8_text("key").alias("key"),
                        utf8_text("value").alias("value"), "timestamp")
 
