@@ -1,15 +1,18 @@
 """Stored tables maintained by merging daily batches instead of recomputing.
 
-A stored table lives in a folder with two parts:
+A stored table lives in a folder with three parts:
 
-* ``versions/v=N``: the table after the N-th applied batch;
-* ``log/``: one empty marker file ``B@N`` per applied batch B and the version N
-  it produced.
+* ``versions/v=N``: the table after the N-th merge;
+* ``positions/day=D/v=N``: the records of day D that merge N added, by topic
+  partition and offset (for tables that must add each record once);
+* ``log/``: one empty marker file ``D.R@N`` per merge: day D held R rows then,
+  and version N came out.
 
-Applying a batch writes ``versions/v=N+1`` and then its marker. A batch
-already in the log is skipped, so re-applying it changes nothing; a merge that
-failed before its log row was written is simply redone into the same version
-folder. Each merge is one Spark job over the stored table and the batch.
+A merge writes its version and positions, then its marker. A day whose row count
+is in the log has nothing new and is skipped. If rows landed after their day was
+merged, only records not merged yet are added, so late records are never lost
+and copies never count twice. A merge that failed before its marker was written
+is redone into the same folders.
 
 Two tables are kept this way: word counts (a batch's counts are added) and the
 inverted index (stored as the first occurrence of each (pkc, org) pair, so a
@@ -18,7 +21,7 @@ merge is a union and a minimum; the rendered lists follow from it).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,20 +36,23 @@ from keyedflow.sources.files import list_names, touch
 from keyedflow.sources.tables import read_topic_table
 
 DAY_MS = 24 * 60 * 60 * 1000
+RECORD_POSITION = ["partition", "offset"]
 
-def applied_batches(spark: SparkSession, table_dir: str) -> dict[str, int]:
-    """Applied batches and the versions they produced, from the log markers."""
-    log = {}
+
+def applied_days(spark: SparkSession, table_dir: str) -> dict[str, tuple[int, int]]:
+    """The last version that each merged day produced, and the rows the day held then."""
+    log: dict[str, tuple[int, int]] = {}
     for name in list_names(spark, f"{table_dir}/log"):
         if "@" in name:
             batch, version = name.rsplit("@", 1)
-            log[batch] = int(version)
+            day, rows = batch.rsplit(".", 1)
+            log[day] = max(log.get(day, (0, 0)), (int(version), int(rows)))
     return log
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int:
     """Version number of the stored table (0 when nothing was applied)."""
-    return max(applied_batches(spark, table_dir).values(), default=0)
+    return max((version for version, _ in applied_days(spark, table_dir).values()), default=0)
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int,
@@ -56,25 +62,34 @@ def read_version(spark: SparkSession, table_dir: str, version: int,
     return spark.read.schema(schema).parquet(f"{table_dir}/versions/v={version}")
 
 
-def apply_batches(spark: SparkSession, table_dir: str,
-                  batches: Iterable[tuple[str, Callable[[], DataFrame]]],
-                  merge: Callable[[DataFrame, DataFrame], DataFrame],
-                  schema: T.StructType) -> int:
-    """Merge each ``(batch_id, make_batch)`` in turn unless the batch was applied already.
+def apply_days(spark: SparkSession, table_dir: str, batches_path: str,
+               prepare: Callable[[DataFrame], DataFrame],
+               merge: Callable[[DataFrame, DataFrame], DataFrame],
+               schema: T.StructType, once: bool) -> int:
+    """Merge every staged day that has rows the stored table has not seen.
 
-    The log is listed once. Returns the version of the stored table after the
-    last batch.
+    ``prepare`` turns a day's records into rows to merge. With ``once`` each
+    record (partition, offset) is merged a single time; without it the merge
+    itself must not mind seeing a record again. The log is listed once. Returns
+    the version of the stored table after the last merge.
     """
-    log = applied_batches(spark, table_dir)
-    version = max(log.values(), default=0)
-    for batch_id, make_batch in batches:
-        if batch_id in log:
+    log = applied_days(spark, table_dir)
+    version = max((v for v, _ in log.values()), default=0)
+    for day, rows in staged_days(spark, batches_path):
+        if day in log and log[day][1] == rows:
             continue
-        merged = merge(read_version(spark, table_dir, version, schema), make_batch())
-        merged.write.mode("overwrite").parquet(f"{table_dir}/versions/v={version + 1}")
+        records = read_batch(spark, batches_path, day)
+        if once:
+            records = records.dropDuplicates(RECORD_POSITION)
+            seen = f"{table_dir}/positions/day={day}"
+            if day in log:
+                merged = spark.read.parquet(seen).where(F.col("v") <= version)
+                records = records.join(merged, RECORD_POSITION, "left_anti")
+            records.select(*RECORD_POSITION).write.mode("overwrite").parquet(f"{seen}/v={version + 1}")
+        table = merge(read_version(spark, table_dir, version, schema), prepare(records))
+        table.write.mode("overwrite").parquet(f"{table_dir}/versions/v={version + 1}")
         version += 1
-        touch(spark, f"{table_dir}/log/{batch_id}@{version}")
-        log[batch_id] = version
+        touch(spark, f"{table_dir}/log/{day}.{rows}@{version}")
     return version
 
 
@@ -123,36 +138,33 @@ def read_batch(spark: SparkSession, path: str, day: str) -> DataFrame:
     return spark.read.parquet(f"{path}/day={day}")
 
 
-def staged_days(spark: SparkSession, path: str) -> list[str]:
-    rows = spark.read.parquet(path).select("day").distinct().orderBy("day").collect()
-    return [r["day"].isoformat() for r in rows]
+def staged_days(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Each staged day and its number of rows, in order."""
+    rows = spark.read.parquet(path).groupBy("day").count().orderBy("day").collect()
+    return [(r["day"].isoformat(), r["count"]) for r in rows]
 
 
-def _day_tokens(spark: SparkSession, batches_path: str, day: str) -> DataFrame:
-    """One row (word, 1) per token of the day's records, merged in one aggregation."""
-    tokens = word_tokens(read_batch(spark, batches_path, day).select("text"))
-    return tokens.select(F.col("token").alias("word"), F.lit(1).cast("long").alias("count"))
+def _token_rows(records: DataFrame) -> DataFrame:
+    """One row (word, 1) per token, merged in one aggregation."""
+    return word_tokens(records.select("text")).select(
+        F.col("token").alias("word"), F.lit(1).cast("long").alias("count"))
 
 
 def word_count_upsert(spark: SparkSession, batches_path: str, table_dir: str) -> DataFrame:
     """Merge staged daily batches of text records into the stored word counts.
 
-    Each merge is one aggregation over the stored counts and the day's tokens.
+    The staged rows need partition, offset and text. Each merge is one
+    aggregation over the stored counts and the day's new tokens.
     """
-    batches = [(day, lambda day=day: _day_tokens(spark, batches_path, day))
-               for day in staged_days(spark, batches_path)]
-    version = apply_batches(spark, table_dir, batches, merge_counts, COUNT_SCHEMA)
+    version = apply_days(spark, table_dir, batches_path, _token_rows, merge_counts, COUNT_SCHEMA, once=True)
     return read_version(spark, table_dir, version, COUNT_SCHEMA)
 
 
 def inverted_index_upsert(spark: SparkSession, batches_path: str, table_dir: str) -> DataFrame:
     """Merge staged daily batches of org-to-pkc records into the stored index."""
-    def pairs_of(day: str) -> DataFrame:
-        # The day's records go straight into the merge's single aggregation.
-        return read_batch(spark, batches_path, day).select(*PAIR_SCHEMA.fieldNames())
-
-    batches = [(day, lambda day=day: pairs_of(day)) for day in staged_days(spark, batches_path)]
-    version = apply_batches(spark, table_dir, batches, merge_pairs, PAIR_SCHEMA)
+    version = apply_days(spark, table_dir, batches_path,
+                         lambda records: records.select(*PAIR_SCHEMA.fieldNames()),
+                         merge_pairs, PAIR_SCHEMA, once=False)
     return render_index(read_version(spark, table_dir, version, PAIR_SCHEMA))
 
 
@@ -160,7 +172,7 @@ def word_count_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the text topic as daily batches and merge them into a stored count table."""
     base = job_dir(spark, "word_counts_table")
     records = text_records(read_topic_table(spark, tables_dir, "word_topic"))
-    stage_daily_batches(records.select("text", "ts_ms"), f"{base}/batches")
+    stage_daily_batches(records.select(*RECORD_POSITION, "text", "ts_ms"), f"{base}/batches")
     return word_count_upsert(spark, f"{base}/batches", f"{base}/table")
 
 

@@ -14,7 +14,7 @@ from .helpers import assert_frames_equal
 def test_word_count_upsert_equals_batch_and_reapply_is_noop(spark, data_dir, tmp_path):
     d = str(data_dir / "sf0.001")
     recs = wc.text_records(read_topic_table(spark, d, "word_topic"))
-    up.stage_daily_batches(recs.select("text", "ts_ms"), str(tmp_path / "batches"))
+    up.stage_daily_batches(recs.select("partition", "offset", "text", "ts_ms"), str(tmp_path / "batches"))
     table = str(tmp_path / "table")
     first = up.word_count_upsert(spark, str(tmp_path / "batches"), table)
     assert_frames_equal(first, wc.word_count(recs))
@@ -50,3 +50,26 @@ def test_user_stateful_processor_equals_snapshots(spark, data_dir):
     raw = read_topic_table(spark, str(data_dir / "sf0.001"), "word_topic")
     recs = wc.text_records(raw, keep_null_values=True)
     assert_frames_equal(uc.user_stateful_processor(recs), wc.word_count_snapshots(recs))
+
+
+def test_word_count_upsert_merges_late_records_of_a_merged_day_once(spark, tmp_path):
+    rows = [(0, 1, "a b", 1_000), (0, 2, "b", 2_000), (0, 3, "c", 90_000_000)]
+    late = [(0, 2, "b", 2_000), (0, 5, "b d", 3_000)]  # a repeated delivery and a new record
+    batches, table, schema = str(tmp_path / "batches"), str(tmp_path / "table"), "partition int, offset long, text string, ts_ms long"
+    up.stage_daily_batches(spark.createDataFrame(rows, schema), batches)
+    up.word_count_upsert(spark, batches, table)
+    up.with_day(spark.createDataFrame(late, schema)).write.mode("append").partitionBy("day").parquet(batches)
+    got = {r["word"]: r["count"] for r in up.word_count_upsert(spark, batches, table).collect()}
+    assert got == {"a": 1, "b": 3, "c": 1, "d": 1}
+
+
+def test_fold_skips_null_numeric_keys_and_keeps_large_longs(spark):
+    from pyspark.sql import types as T
+
+    from keyedflow.operators.stateful import fold_by_key
+
+    large = 2 ** 53 + 1
+    df = spark.createDataFrame([(None, 1), (None, 2), (large, 3), (large, 4)], "k long, v long")
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
+    got = fold_by_key(df, "k", ["v"], lambda: 0, lambda n, r: n + r["v"], lambda k, n: {"k": k, "n": n}, schema)
+    assert [tuple(r) for r in got.collect()] == [(large, 7)]
