@@ -25,6 +25,8 @@ _RAW = frozenset("script style noscript template iframe textarea title svg math
 _CUT = frozenset("nav aside footer form button select dialog menu audio video head".split()) | _RAW
 _INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
     q s samp small span strike strong sub sup time tt u var wbr""".split())
+# Elements that a run of text goes on around.
+_WITHIN_TEXT = _INLINE | _RAW
 _CUT_ROLES = frozenset("""navigation banner contentinfo complementary search dialog alertdialog alert
     form menu menubar toolbar""".split())
 # Words in class and id values that mark what is not the article.
@@ -116,7 +118,7 @@ def _tree(page: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]:
             continue
         tag = m["tag"].lower()
         if m["close"]:
-            if tag not in _INLINE:
+            if tag not in _WITHIN_TEXT:
                 end_block(block_of(at))
             opened = next((e for e in at.path() if e.tag == tag or e.tag in ("td", "th", "table")
                            and tag in _INLINE), None)
@@ -127,7 +129,7 @@ def _tree(page: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]:
         if tag == "br":
             add(" ")
             continue
-        if tag not in _INLINE:
+        if tag not in _WITHIN_TEXT:
             end_block(block_of(at))
             # A paragraph ends where the next block begins; a list item, cell or row at the next.
             closes = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
