@@ -38,7 +38,7 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     cut = texts.select("id", F.sha2("text", 256).alias("sha"),
-                       F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(blocks).alias("blocks"))
+                       F.when(F.length("text") <= block_chars, F.array("text")).otherwise(blocks).alias("blocks"))
     cut = cut.select("id", "sha", F.size("blocks").alias("n"), F.posexplode("blocks").alias("b", "block"))
 
     def first(value: str) -> Column:
