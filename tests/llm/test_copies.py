@@ -11,7 +11,7 @@ import xxhash
 
 from keyedflow.llm.components import connected_components
 from keyedflow.llm.exact_dedup import find_exact_copies
-from keyedflow.llm.line_dedup import remove_repeated_chunks
+from keyedflow.llm.line_dedup import line_chunks, remove_repeated_chunks
 from keyedflow.llm.simhash import fingerprint, link_fingerprints, near_duplicates
 
 
@@ -96,8 +96,27 @@ def test_repeated_passages_go_but_their_first_copy_stays(spark):
     for i in (0, 3, 4, 5):
         assert got[i]["text"] == dict(texts)[i] and got[i]["removed_lines"] == 0 and got[i]["hash"] == "k"
     for i in (1, 2):
-        assert long_line not in got[i]["text"] and got[i]["removed_lines"] >= 8
-        assert got[i]["text"].startswith(own[i]) and got[i]["text"].endswith(f"{i} own end")
+        assert got[i]["text"] == f"{own[i]}\n{i} own end" and got[i]["removed_lines"] == 13
+
+
+def test_chunks_are_the_fewest_lines_with_enough_words():
+    rng = random.Random(3)
+    for _ in range(200):
+        counts = [rng.choice((0, 0, 1, 2, 5, 9)) for _ in range(rng.randrange(1, 12))]
+        text = "\n".join(" ".join("w" * n) for n in counts)
+        runs = [(a, b) for a in range(len(counts)) for b in range(a + 1, len(counts) + 1)
+                if counts[a] and counts[b - 1] and sum(counts[a:b]) >= 6]
+        expected = [(a, b) for a, b in runs if sum(counts[a:b - 1]) < 6 or sum(counts[a + 1:b]) < 6]
+        assert [(a, b) for a, b, _ in line_chunks(text, 6)] == expected
+
+
+def test_short_passages_are_found_wherever_they_begin(spark):
+    passage = "\n".join(" ".join(f"p{i}w{j}" for j in range(18)) for i in range(3))
+    texts = [f"{'own words of ' * n}{n}\n" * n + passage + f"\nend {n}" for n in range(12)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_chunks(rows).collect()}
+    assert got[0] == texts[0]
+    assert all("p0w0" not in got[n] and "p2w17" not in got[n] and f"end {n}" in got[n] for n in range(1, 12))
 
 
 def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
