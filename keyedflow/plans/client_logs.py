@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyedflow.functions.text import epoch_millis
+from keyedflow.functions.text import epoch_millis, render_list
 from keyedflow.operators.scan import running_agg
 from keyedflow.session import job_dir, materialize
 from keyedflow.sources.tables import read_table
@@ -154,6 +154,13 @@ def _items(text: Column) -> Column:
     return F.filter(parts, lambda p: p != "")
 
 
+def _owner() -> Column:
+    """The owner that an assign record names: its thread (eager) or its member (incremental)."""
+    msg = F.col("message")
+    return (F.when(msg.startswith(EAGER_ASSIGN), F.col("thread"))
+            .when(msg.startswith(RECONCILE), F.trim(F.regexp_extract(msg, MEMBER_PATTERN, 1))))
+
+
 def rebalance_events(recs: DataFrame) -> DataFrame:
     """Assign and revoke events, one row per partition item.
 
@@ -168,10 +175,8 @@ def rebalance_events(recs: DataFrame) -> DataFrame:
     items = (F.when(eager, _items(F.substring_index(head, ":", -1)))
              .when(reconcile, _items(F.regexp_extract(msg, ADDED_PATTERN, 1)))
              .when(revoke, _items(F.regexp_replace(head, REVOKE_PREFIX, ""))))
-    owner = (F.when(eager, F.col("thread"))
-             .when(reconcile, F.trim(F.regexp_extract(msg, MEMBER_PATTERN, 1))))
     events = (recs.where(kind.isNotNull())
-              .select("run", "line_no", "ts", kind.alias("kind"), owner.alias("owner"),
+              .select("run", "line_no", "ts", kind.alias("kind"), _owner().alias("owner"),
                       F.explode(items).alias("_item")))
     parsed = events.select(
         "run", "line_no", "ts", "kind", "owner",
@@ -236,6 +241,13 @@ def with_episodes(recs: DataFrame, line_chunk: int = LINE_CHUNK) -> DataFrame:
         "episode", F.col("episode").cast("int")).drop("_chunk")
 
 
+def _end_owners(events: DataFrame) -> DataFrame:
+    """``_end_owner`` of each partition at the end of every episode that has an event of it."""
+    return (events.groupBy("run", "topic", "partition", "episode")
+            .agg(F.max_by(F.struct("kind", "owner"), "line_no").alias("_last"))
+            .withColumn("_end_owner", F.when(F.col("_last.kind") == "assign", F.col("_last.owner"))))
+
+
 def rebalance_summary(recs: DataFrame) -> DataFrame:
     """One row per episode (member join): settle time, revoked, moved, unowned time.
 
@@ -265,10 +277,7 @@ def rebalance_summary(recs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_revoked"),
         F.sum(epoch_millis(gap_end) - epoch_millis("ts")).alias("_unowned"))
 
-    last_state = (events.groupBy("run", "topic", "partition", "episode")
-                  .agg(F.max_by(F.struct("kind", "owner"), "line_no").alias("_last"))
-                  .withColumn("_end_owner", F.when(F.col("_last.kind") == "assign",
-                                                   F.col("_last.owner"))))
+    last_state = _end_owners(events)
     ep_w = Window.partitionBy("run", "topic", "partition").orderBy("episode")
     moved = (last_state.withColumn("_start_owner", F.lag("_end_owner").over(ep_w))
              .where(F.col("_start_owner").isNotNull()
@@ -287,6 +296,33 @@ def rebalance_summary(recs: DataFrame) -> DataFrame:
         F.coalesce(F.col("_unowned"), F.lit(0)).cast("long").alias("unowned_ms"))
 
 
+def rebalance_episode_members(recs: DataFrame) -> DataFrame:
+    """Who joined in each episode: run, episode, subscribe_ts, member, first_assign_ts, partitions.
+
+    The member is the first owner that the episode's records name and no earlier
+    record of the run does. ``partitions`` lists what it owns when the episode ends.
+    """
+    eps = materialize(with_episodes(recs))
+    episodes = (eps.where(F.col("episode") >= 1).groupBy("run", "episode")
+                .agg(F.min_by("ts", "line_no").alias("subscribe_ts")))
+    named = eps.select("run", "line_no", "episode", _owner().alias("member")).where("member != ''")
+    members = (named.groupBy("run", "member").agg(F.min(F.struct("line_no", "episode")).alias("_first"))
+               .groupBy("run", F.col("_first.episode").alias("episode"))
+               .agg(F.min_by("member", "_first.line_no").alias("member")))
+    events = rebalance_events(eps).join(eps.select("run", "line_no", "episode"), ["run", "line_no"])
+    assigned = (events.where(F.col("kind") == "assign").groupBy("run", F.col("owner").alias("member"))
+                .agg(F.min_by("ts", "line_no").alias("first_assign_ts")))
+    # A new member's partitions all changed hands in its own episode.
+    owned = (_end_owners(events).withColumnRenamed("_end_owner", "member").join(members, ["run", "episode", "member"])
+             .groupBy("run", "episode").agg(F.sort_array(F.collect_list(F.struct("topic", "partition"))).alias("_owned")))
+    names = F.transform(F.coalesce("_owned", F.array().cast("array<struct<topic:string,partition:int>>")),
+                        lambda p: F.concat_ws("-", p["topic"], p["partition"].cast("string")))
+    return (episodes.join(members, ["run", "episode"], "left").join(assigned, ["run", "member"], "left")
+            .join(owned, ["run", "episode"], "left")
+            .select("run", "episode", "subscribe_ts", "member", "first_assign_ts",
+                    F.when(F.col("member").isNotNull(), render_list(names)).alias("partitions")))
+
+
 def protocol_comparison(summary: DataFrame) -> DataFrame:
     """Per dialect: runs, joins (episodes 2 and up) and their mean disturbance."""
     is_join = F.col("episode") >= 2
@@ -345,6 +381,10 @@ def rebalance_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebalance_summary(records(_lines(spark, tables_dir)))
 
 
+def rebalance_episode_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rebalance_episode_members(records(_lines(spark, tables_dir)))
+
+
 def protocol_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return protocol_comparison(rebalance_summary(records(_lines(spark, tables_dir))))
 

@@ -6,19 +6,21 @@ inclusive) is emitted as ``lkc: org`` keyed by env, stamped with the later of
 the two timestamps. Producer retries are distinct records and multiply pairs;
 the batch form drops nothing for lateness.
 
-Also here: per org, the lkcs it was linked to, and the records of both inputs
-that come too late for the join's retention (window plus grace).
+Also here: per org, the lkcs it was linked to; the records of both inputs that
+come too late for the join's retention (window plus grace); and those that find
+no partner.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import epoch_millis, from_millis, join_label, render_list
 from keyedflow.operators.aggregates import collect_distinct_ordered
 from keyedflow.operators.event_time import late_records
 from keyedflow.operators.joins import interval_join
+from keyedflow.operators.scan import running_agg
 from keyedflow.session import job_dir, materialize
 from keyedflow.sources.tables import read_topic_table
 from keyedflow.sources.topics import decoded, distinct_records
@@ -30,6 +32,8 @@ JOIN_WINDOW_MS = 5 * 60 * 1000
 # How long the join keeps records, and its grace: 24 hours less the window on both sides.
 JOIN_RETENTION_MS = 24 * 60 * 60 * 1000
 JOIN_GRACE_MS = JOIN_RETENTION_MS - 2 * JOIN_WINDOW_MS
+# Length of the time chunks in which an env's nearest records are searched in parallel.
+NEAREST_CHUNK_MS = 60 * 60 * 1000
 PAIR_ORDER = ["ts_ms", "lkc_partition", "lkc_offset", "org_partition", "org_offset"]
 
 
@@ -96,6 +100,40 @@ def join_late_records(raws: dict[str, DataFrame],
     return out.select("topic", "partition", "offset", "timestamp", "stream_time", "lateness_ms")
 
 
+def unlinked_records(env_lkcs: DataFrame, org_envs: DataFrame,
+                     within_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+    """Records of either topic without a partner, and the distance of the nearest candidate.
+
+    Columns: topic, partition, offset, env, timestamp, nearest_gap_ms (null if the other
+    topic never names the env). Each env's distinct times are scanned once forwards and
+    once backwards for each side, so no pairs are built.
+    """
+    def side(raw: DataFrame, env: str, name: str) -> DataFrame:
+        recs = decoded(raw, keep_negative=False).where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        return recs.select("topic", "partition", "offset", F.col(env).alias("env"), "timestamp", "ts_ms",
+                           F.lit(name).alias("_side"))
+
+    recs = materialize(side(env_lkcs, "key", "lkc").unionByName(side(org_envs, "value", "org")))
+    chunk = F.floor(F.col("ts_ms") / F.lit(NEAREST_CHUNK_MS))
+    times = recs.groupBy("env", "ts_ms").agg(*[
+        F.max(F.when(F.col("_side") == name, F.col("ts_ms"))).alias(f"_{name}") for name in ("lkc", "org")])
+    times = times.select("*", chunk.alias("_chunk"), (-F.col("ts_ms")).alias("_back"), (-chunk).alias("_back_chunk"))
+    for name in ("lkc", "org"):
+        times = running_agg(times, by=["env"], order=["ts_ms"], chunk="_chunk", value=f"_{name}",
+                            kind="max", out=f"_{name}_before")
+        times = running_agg(times, by=["env"], order=["_back"], chunk="_back_chunk", value=f"_{name}",
+                            kind="min", out=f"_{name}_after")
+
+    def gap(name: str) -> Column:
+        return F.least(F.col("ts_ms") - F.col(f"_{name}_before"), F.col(f"_{name}_after") - F.col("ts_ms"))
+
+    near = times.select("env", "ts_ms", gap("lkc").alias("_to_lkc"), gap("org").alias("_to_org"))
+    nearest = F.when(F.col("_side") == "lkc", F.col("_to_org")).otherwise(F.col("_to_lkc"))
+    return (recs.join(near, ["env", "ts_ms"]).withColumn("nearest_gap_ms", nearest)
+            .where(F.col("nearest_gap_ms").isNull() | (F.col("nearest_gap_ms") > within_ms))
+            .select("topic", "partition", "offset", "env", "timestamp", "nearest_gap_ms"))
+
+
 def _sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return (lkc_side(read_topic_table(spark, tables_dir, ENV_LKC_TOPIC)),
             org_side(read_topic_table(spark, tables_dir, ORG_ENV_TOPIC)))
@@ -115,3 +153,8 @@ def org_lkc_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_late_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_late_records({name: read_topic_table(spark, tables_dir, name)
                               for name in (ORG_ENV_TOPIC, ENV_LKC_TOPIC)})
+
+
+def unlinked_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unlinked_records(read_topic_table(spark, tables_dir, ENV_LKC_TOPIC),
+                            read_topic_table(spark, tables_dir, ORG_ENV_TOPIC))

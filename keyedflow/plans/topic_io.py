@@ -3,6 +3,7 @@
 * decode a landed topic into typed records (one row per record);
 * publish keyed records to a topic folder with a fixed number of partitions,
   equal keys to one partition and dense offsets per partition;
+* append each day's arrivals to a topic that already holds records;
 * round trip: publish, read back from the earliest offsets as a new consumer
   group, and commit the reader's positions.
 """
@@ -12,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.operators.event_time import with_stream_time
 from keyedflow.session import job_dir
+from keyedflow.sources.files import list_names
 from keyedflow.sources.tables import read_topic_table
 from keyedflow.sources.topics import (
+    append_batch,
     decode_topic,
     decoded,
     distinct_records,
@@ -26,6 +30,8 @@ from keyedflow.sources.topics import (
 
 SOURCE_TOPIC = "org_pkc_topic"
 PUBLISH_PARTITIONS = 6
+APPENDED_SCHEMA = "batch int, key string, value string, timestamp timestamp, partition int, offset long"
+DAY_MS = 24 * 60 * 60 * 1000
 
 
 def publish_records(raw: DataFrame, partitions: int = PUBLISH_PARTITIONS) -> DataFrame:
@@ -39,6 +45,22 @@ def round_trip_input(raw: DataFrame) -> DataFrame:
     return distinct_records(raw, ["key", "value", "timestamp", "partition", "offset"])
 
 
+def append_daily(records: DataFrame, path: str, partitions: int = PUBLISH_PARTITIONS) -> None:
+    """Append the records to the topic at ``path``, one batch for each UTC day of arrival.
+
+    A record arrives when its partition's stream time stands at the greatest timestamp
+    so far. Batches are numbered by days since 1970.
+    """
+    spark = records.sparkSession
+    timed = with_stream_time(records, by=("partition",), inclusive=True)
+    day = F.floor(F.col("stream_time_ms") / F.lit(DAY_MS)).cast("int")
+    staged = job_dir(spark, "arrivals")
+    (timed.select("key", "value", "timestamp", "partition", "offset", day.alias("day"))
+     .write.partitionBy("day").parquet(staged))
+    for number in sorted(int(name[4:]) for name in list_names(spark, staged) if name.startswith("day=")):
+        append_batch(spark, spark.read.parquet(f"{staged}/day={number}"), path, number, partitions)
+
+
 def decode_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the text topic and write the typed records to a table."""
     path = job_dir(spark, "decoded_topic")
@@ -65,3 +87,11 @@ def topic_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     reader_positions(read, "round-trip-reader", "round_trip") \
         .write.mode("overwrite").parquet(f"{base}/commits")
     return read.select("key", "value", "timestamp", F.col("partition").cast("int"), "offset")
+
+
+def append_to_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the decoded org-to-pkc records day by day to one topic and read all of it."""
+    path = job_dir(spark, "appended_topic")
+    append_daily(decoded(read_topic_table(spark, tables_dir, SOURCE_TOPIC)), path)
+    return spark.read.schema(APPENDED_SCHEMA).parquet(f"{path}/records").select(
+        F.date_from_unix_date("batch").alias("batch"), "key", "value", "timestamp", "partition", "offset")

@@ -23,6 +23,7 @@ from keyedflow.functions.text import (
     utf8_text,
 )
 from keyedflow.operators.scan import running_agg
+from keyedflow.streaming.tables import read_before, versions, write_version
 
 HEADER_TYPE = T.ArrayType(T.StructType([
     T.StructField("key", T.StringType()),
@@ -95,6 +96,15 @@ def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str,
                                 "timestamp", F.col("timestampType").alias("timestamp_type"))
 
 
+def write_kafka(records: DataFrame, bootstrap: str, topic: str, options: dict[str, str] | None = None) -> None:
+    """Send ``key`` and ``value`` of each record to a live topic, in batch.
+
+    Needs the Kafka connector on the classpath.
+    """
+    (records.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap)
+     .option("topic", topic).options(**(options or {})).save())
+
+
 def distinct_records(raw: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per delivered record: landing copies of a (partition, offset) collapse.
 
@@ -194,6 +204,30 @@ def write_topic(published: DataFrame, path: str, topic: str | None = None) -> No
     out.write.mode("overwrite").partitionBy("partition").parquet(path)
 
 
+END_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("end", T.LongType())])
+
+
+def append_batch(spark: SparkSession, records: DataFrame, path: str, batch: int, partitions: int) -> None:
+    """Publish ``records`` after the last offsets of the topic at ``path``; older records stay as they are.
+
+    Batch numbers must rise. The batch lands in ``records/batch=N``, and the topic's next
+    offsets in ``ends/v=N``. The last batch may be given again, say after a failure: it is
+    written anew into its own folder.
+    """
+    done = versions(spark, f"{path}/ends")
+    if done and done[-1] > batch:
+        raise ValueError(f"batch {batch} comes after batch {done[-1]}, which the topic already holds")
+    # One row for each partition of the topic.
+    ends = read_before(spark, f"{path}/ends", batch, END_SCHEMA)
+    landed = f"{path}/records/batch={batch}"
+    (publish(records, partitions).join(F.broadcast(ends), "partition", "left")
+     .withColumn("offset", F.col("offset") + F.coalesce("end", F.lit(0))).drop("end")
+     .write.mode("overwrite").parquet(landed))
+    added = spark.read.parquet(landed).groupBy("partition").agg((F.max("offset") + 1).alias("end"))
+    write_version(ends.unionByName(added).groupBy("partition").agg(F.max("end").alias("end")).coalesce(1),
+                  f"{path}/ends", batch)
+
+
 def read_published(spark: SparkSession, path: str,
                    from_offsets: DataFrame | None = None) -> DataFrame:
     """Read a topic folder from its earliest offsets, or from committed positions.

@@ -44,11 +44,11 @@ def start_topic_ingest(stream: DataFrame, out_path: str, checkpoint: str,
 def _ordered_sink(spark: SparkSession, out_path: str, state_path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         marks = read_before(spark, state_path, batch_id, MARK_SCHEMA)
-        fresh = (batch.select("partition", "offset", "timestamp", "key", "value")
-                 .dropDuplicates(["partition", "offset"])
-                 .join(marks, "partition", "left")
-                 .where(F.col("mark").isNull() | (F.col("offset") > F.col("mark")))
-                 .drop("mark")).persist()
+        records = (batch.select("partition", "offset", "timestamp", "key", "value")
+                   .dropDuplicates(["partition", "offset"]).join(marks, "partition", "left")).persist()
+        behind = F.coalesce(F.col("offset") <= F.col("mark"), F.lit(False))
+        fresh = records.where(~behind).drop("mark")
+        records.where(behind).write.mode("overwrite").parquet(f"{state_path}_behind/batch_id={batch_id}")
         fresh.select("partition", "offset", "timestamp", utf8_text("key").alias("key"),
                      utf8_text("value").alias("value")) \
             .write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
@@ -56,7 +56,7 @@ def _ordered_sink(spark: SparkSession, out_path: str, state_path: str):
         new_marks = (marks.unionByName(seen).groupBy("partition")
                      .agg(F.max("mark").alias("mark")))
         write_version(new_marks, state_path, batch_id)
-        fresh.unpersist()
+        records.unpersist()
     return sink
 
 
@@ -66,7 +66,9 @@ def start_ordered_topic_ingest(spark: SparkSession, stream: DataFrame, out_path:
     """Ingest a topic delivered in offset order per partition, with one mark per partition.
 
     Decoded records go to ``out_path/batch_id=N``; a retried batch recomputes
-    from the marks before it and overwrites its own folder.
+    from the marks before it and overwrites its own folder. Records at or below
+    their partition's mark, copies as a rule, are kept in ``<state_path>_behind``:
+    nothing is lost if a partition does arrive out of order.
     """
     writer = stream.writeStream.foreachBatch(_ordered_sink(spark, out_path, state_path))
     return run_until_caught_up(writer, checkpoint, available_now)

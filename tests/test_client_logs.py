@@ -121,6 +121,24 @@ def test_ownership_spells(lines):
     ]
 
 
+def test_members_of_each_episode(lines):
+    got = sorted(tuple(r) for r in cl.rebalance_episode_members(cl.records(lines)).collect())
+    assert got == [
+        ("classic.log", 1, ms(0), "m1", ms(1000), "[t-0, t-1]"),
+        ("classic.log", 2, ms(5000), "m2", ms(6200), "[t-1]"),
+        ("consumer.log", 1, ms(0), "m1", ms(1000), "[t-0, t-1]"),
+        ("consumer.log", 2, ms(5000), "m2", ms(9000), "[t-1]"),
+    ]
+
+
+def test_episode_without_a_new_member(spark):
+    again = [*CLASSIC[:3], rec(3000, PREFIX + "Subscribed to topic(s): t", thread="m1")]
+    rows = [("a.log", i + 1, line) for i, line in enumerate(again)]
+    found = cl.rebalance_episode_members(cl.records(
+        spark.createDataFrame(rows, "file_path string, line_no long, line string"))).collect()
+    assert [tuple(r)[3:] for r in found if r["episode"] == 2] == [(None, None, None)]
+
+
 def test_unowned_intervals(lines):
     gaps = cl.partition_unowned_intervals(cl.rebalance_events(cl.records(lines)))
     got = sorted((r["run"], r["partition"], r["from_owner"], r["to_owner"], r["gap_ms"])

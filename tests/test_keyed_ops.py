@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -169,3 +170,30 @@ def test_hot_key_is_split_and_counted_exactly(spark):
     assert got == expect
     hot_chunks = df.where("token = 'hot'").select("_chunk").distinct().count()
     assert hot_chunks >= 10
+
+
+def test_appended_days_keep_what_the_topic_holds(spark, tmp_path):
+    from keyedflow.plans.topic_io import append_daily
+    from keyedflow.sources.topics import append_batch, decoded
+
+    day = 24 * 60 * 60 * 1000
+    rows = [(p, o, day * (o // 10) + (o % 7) * 1000, f"k{o % 5}" if o % 4 else None, f"v{p}-{o}")
+            for p in range(2) for o in range(30)]
+    rows.append((0, 30, 5, "k1", "late"))  # arrives on the last day
+    path = str(tmp_path / "topic")
+    append_daily(decoded(raw_topic(spark, rows)), path, partitions=3)
+    got = spark.read.parquet(f"{path}/records").collect()
+    assert sorted(r["value"] for r in got) == sorted(r[4] for r in rows)
+    assert {r["batch"] for r in got if r["value"] == "late"} == {2}
+    for p in range(3):
+        mine = sorted((r["offset"], r["batch"]) for r in got if r["partition"] == p)
+        assert [o for o, _ in mine] == list(range(len(mine)))
+        assert [b for _, b in mine] == sorted(b for _, b in mine)
+    homes = {(r["key"], r["partition"]) for r in got if r["key"] is not None}
+    assert len(homes) == 5
+    more = decoded(raw_topic(spark, [(0, 0, 0, "k1", "more")]))
+    with pytest.raises(ValueError):
+        append_batch(spark, more, path, 1, 3)
+    for _ in range(2):  # a batch given again after a failure
+        append_batch(spark, more, path, 3, 3)
+    assert spark.read.parquet(f"{path}/records").count() == len(rows) + 1

@@ -176,6 +176,33 @@ def test_log_ingest_out_of_order_lines(spark, data_dir, tmp_path):
     assert_frames_equal(got, parse_client_logs(lines)[0])
 
 
+def test_log_records_are_written_when_complete_and_once(spark, tmp_path):
+    from keyedflow.streaming.jobs import LINE_SCHEMA
+
+    # Log lines made up for the test: one record each, but for line 2, which continues line 1.
+    def line(n):
+        text = "\tmore" if n == 2 else f"INFO\t2026-03-01T12:00:00,{n:03d}\t{n}\tapp\t[main]\tm{n}"
+        return ("a.log", n, text)
+
+    src, out, ck = tmp_path / "lines", str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def land(*numbers):
+        spark.createDataFrame([line(n) for n in numbers], "file_path string, line_no long, line string") \
+            .coalesce(1).write.mode("append").parquet(str(src))
+        monitors.start_log_ingest(spark, read_table_stream(spark, str(src), LINE_SCHEMA), out, ck)
+        return sorted(r["line_no"] for r in monitors.ingested_records(spark, out).collect())
+
+    assert land(3, 4, 5) == [3, 4]
+    assert land(1, 2, 4) == [1, 3, 4]
+    monitors.flush_log_ingest(spark, out)
+    assert land(6) == [1, 3, 4, 5]
+    assert land(7) == [1, 3, 4, 5, 6]
+    monitors.flush_log_ingest(spark, out)
+    monitors.flush_log_ingest(spark, out)
+    got = {r["line_no"]: r["message"] for r in monitors.ingested_records(spark, out).collect()}
+    assert got == {1: "m1\n\tmore", 3: "m3", 4: "m4", 5: "m5", 6: "m6", 7: "m7"}
+
+
 def test_topic_sink_writes_each_batch_once(spark, data_dir, word_files, tmp_path):
     from keyedflow.streaming.common import start_topic_sink
     from keyedflow.streaming.ingest import decoded_stream
