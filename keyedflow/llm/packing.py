@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", 4 << 20):
                 ids, ends = with_end_ids(*own.encode_column(rows.column("text")), end_id)
                 lengths = np.diff(ends, prepend=0)
                 n = -(-lengths // max_tokens)
