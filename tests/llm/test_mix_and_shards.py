@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keyedflow.llm.mixing import mix_sources, target_sizes, word_count
+from keyedflow.llm.mixing import CIRCLE, GOLDEN, mix_sources, slot_counts, target_sizes, word_count
 from keyedflow.llm.sharding import lookup_table, place_on_shards
 
 
@@ -28,6 +28,24 @@ def test_mix_meets_targets_and_limits(spark):
         assert all(0 <= r["taken"] <= 3 * r["size"] for r in own)
 
 
+def test_slot_counts_equal_a_plain_count():
+    targets = [700.0, 0.0, 3.0, 296.5, 0.5]
+    ends = np.cumsum(targets) / sum(targets)
+    sources = [int(np.searchsorted(ends, i * GOLDEN % CIRCLE / CIRCLE, "right")) for i in range(1000)]
+    assert slot_counts(targets) == np.bincount(sources, minlength=5).tolist()
+    assert slot_counts([]) == [] and slot_counts([0.0, 0.0]) == [0, 0]
+
+
+def test_small_sources_meet_their_targets_beside_a_huge_one(spark):
+    rows = [(i, 48_000_000, "huge") for i in range(100)]
+    rows += [(1000 + 10 * k + i, 200, f"small{k}") for k in range(20) for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, words long, source string")
+    got = mix_sources(docs, F.col("words"), keep=["source"]).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.min("taken").alias("least"), F.first("target").alias("target")).collect()
+    assert len(got) == 21
+    assert all(abs(r["taken"] - r["target"]) <= 10 and r["least"] > 0 for r in got)
+
+
 def test_mix_of_odd_rows(odd_docs, no_docs):
     got = mix_sources(odd_docs, word_count(F.col("text"))).collect()
     assert len(got) == odd_docs.count()
