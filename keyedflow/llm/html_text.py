@@ -3,8 +3,10 @@
 Every text block passes points for its length and commas to the elements
 around it, fewer with distance. An element's points are discounted by the share
 of its text that lies in links. The best element is the article; siblings that
-score well beside it are kept too. Elements that never hold article text
-(menus, forms, scripts, adverts, reader comments and so on) are cut before.
+score well beside it are kept too. Elements that never
+hold article text (menus, forms, scripts and so on) are cut before, and so are
+those named as adverts, reader comments and the like, unless the page's article
+lies in them.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +36,11 @@ _CUT_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner
     comment comments commentlist consent cookie cookies disqus footer gdpr login menu modal nav navbar
     navigation newsletter notice notices notification pagination popup promo promoted related replies
     reply share sharing sidebar signup sponsor sponsored subscribe teaser toolbar topbar widget""".split())
+# Of these, the words for texts by others, which can outgrow the article; and words that say
+# that an element only has such a part.
+_OTHER_TEXTS = frozenset("comment comments commentlist disqus related replies reply teaser".split())
+_HAVING = frozenset("has layout main no page with without".split())
+_SOME, _SURE = 1, 2
 # Deeper elements hang on the last allowed level, as in browsers; their text is kept.
 _MAX_DEPTH = 512
 _TOKEN = re.compile(
@@ -51,7 +58,9 @@ class _Element:
     parent: _Element | None
     cut: bool = False
     depth: int = 0
-    blocks: list[str] = field(default_factory=list)
+    doubt: int = 0  # whether its names speak against it: _SOME or _SURE
+    plain: int = 0  # characters outside links
+    has_article: bool = False
     points: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -67,37 +76,61 @@ class _Element:
         return self.points * (1 - self.linked / max(1, self.chars))
 
 
-def _is_cut(tag: str, attributes: str, inside: set[str]) -> bool:
+def _judge(tag: str, attributes: str, inside: set[str]) -> tuple[bool, int]:
+    """Whether an element never holds article text, and how much its names speak against it."""
     if tag in _CUT:
-        return True
+        return True, 0
     found = {name.lower(): a or b or c for name, a, b, c in _ATTR.findall(attributes)} if attributes else {}
     if "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", "")):
-        return True
+        return True, 0
     names = {p.lower() for k in ("class", "id") for p in _NAME_PARTS.findall(found.get(k, ""))}
     if tag in ("html", "body", "main") or tag == "article" and "article" not in inside and "comment" not in names:
-        return False
+        return False, 0
+    if found.get("role", "").lower() in _CUT_ROLES:
+        return True, 0
+    if names & _OTHER_TEXTS and not names & _HAVING:
+        return False, _SURE
     # The header of an article holds its title; any other is the site's.
     heading = re.fullmatch("h[1-6]", tag)
-    if "article" not in inside and not heading and (tag == "header" or names & {"header", "masthead"}):
-        return True
-    return found.get("role", "").lower() in _CUT_ROLES or bool(names & _CUT_NAMES)
+    site = "article" not in inside and not heading and (tag == "header" or names & {"header", "masthead"})
+    return False, _SOME if site or names & _CUT_NAMES else 0
+
+
+def _cut_doubtful(elements: list[_Element]) -> None:
+    """Cut the elements whose names speak against them, unless the page's article may lie in them.
+
+    It may where they hold an article or main element, or most of the text
+    around them that is not in links. Where such an element lies outside all
+    doubtful ones, only what is inside it can be the article.
+    """
+    if not any(e.doubt for e in elements):
+        return
+    for e in reversed(elements):
+        e.has_article = e.has_article or e.tag in ("article", "main") and not e.doubt and e.plain > 0
+        if e.parent is not None:
+            e.parent.plain += e.plain
+            e.parent.has_article |= e.has_article and e.doubt != _SURE
+    found = any(e.tag in ("article", "main") and e.plain and not any(o.doubt for o in e.path()) for e in elements)
+    for e in elements[1:]:
+        e.cut = e.cut or e.parent.cut
+        if e.doubt and not e.cut:
+            home = next((o for o in e.parent.path() if o.tag in ("article", "main")), elements[0])
+            e.cut = (e.doubt == _SURE or found and home is elements[0]
+                     or not e.has_article and 2 * e.plain <= home.plain)
 
 
 def _tree(page: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]:
     """The page's text blocks in order (element, text, characters in links), and its elements."""
     at = root = _Element("#root", None)
-    elements, blocks = [root], []
-    text: list[str] = []
-    linked, depth_a, pos = 0, 0, 0
+    elements, runs = [root], []
+    text: list[tuple[_Element, str, int]] = []
+    depth_a, pos = 0, 0
 
     def end_block(owner: _Element) -> None:
-        nonlocal linked
+        nonlocal text
         if text:
-            joined = " ".join(html.unescape("".join(text)).split())
-            if joined:
-                blocks.append((owner, joined, min(linked, len(joined))))
-            text.clear()
-        linked = 0
+            runs.append((owner, text))
+            text = []
 
     def block_of(e: _Element) -> _Element:
         while e.tag in _INLINE and e.parent is not None:
@@ -105,11 +138,10 @@ def _tree(page: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]:
         return e
 
     def add(piece: str) -> None:
-        nonlocal linked
         if piece and not at.cut:
-            text.append(piece)
-            if depth_a:
-                linked += len(piece.strip())
+            n = len(piece.strip())
+            text.append((at, piece, n if depth_a else 0))
+            at.plain += 0 if depth_a else n
 
     while (m := _TOKEN.search(page, pos)) is not None:
         add(page[pos:m.start()])
@@ -148,7 +180,8 @@ def _tree(page: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]:
         inside = {e.tag for e in at.path()} if tag in ("article", "header") or m["rest"] else set()
         if at.depth >= _MAX_DEPTH and at.parent is not None:
             at = at.parent
-        at = _Element(tag, at, at.cut or _is_cut(tag, m["rest"], inside), at.depth + 1)
+        cut, doubt = (True, 0) if at.cut else _judge(tag, m["rest"], inside)
+        at = _Element(tag, at, cut, at.depth + 1, doubt)
         elements.append(at)
         if tag == "a":
             depth_a += 1
@@ -156,6 +189,12 @@ def _tree(page: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]:
                 e.links += 1
     add(page[pos:])
     end_block(block_of(at))
+    _cut_doubtful(elements)
+    blocks = []
+    for owner, pieces in runs:
+        joined = " ".join(html.unescape("".join(piece for e, piece, _ in pieces if not e.cut)).split())
+        if joined:
+            blocks.append((owner, joined, min(sum(n for e, _, n in pieces if not e.cut), len(joined))))
     return blocks, elements
 
 
@@ -176,15 +215,21 @@ def main_text(page: str | None) -> str:
             # The element around a paragraph takes its points whole, those further out a share.
             e.points += points if distance <= 1 else points / (2 * distance)
     best = max((e for e in elements if e.tag not in ("p", *_INLINE)), key=_Element.score)
+    around = {id(e) for e in best.path()}
     outer = [e for e in best.path() if e.tag == "article"] or [e for e in best.path() if e.tag == "main"]
     best = outer[-1] if outer else best
     keep = {id(best)}
     if best.parent is not None:
         keep |= {id(e) for e in elements if e.parent is best.parent and e.tag not in _INLINE
                  and e.score() >= max(5.0, 0.2 * best.score()) and e.linked < 0.3 * e.chars}
-    return "\n".join(text for owner, text, _ in blocks
-                     if any(id(e) in keep for e in owner.path())
-                     and not any(_is_link_list(e) for e in owner.path() if id(e) not in keep and e.parent))
+
+    def stays(owner: _Element) -> bool:
+        path = list(owner.path())
+        if any(_is_link_list(e) or e.doubt and best not in path for e in path if id(e) not in around):
+            return False
+        return any(id(e) in keep for e in path)
+
+    return "\n".join(text for owner, text, _ in blocks if stays(owner))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url"),

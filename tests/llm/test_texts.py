@@ -25,6 +25,28 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+_LONG = "A full paragraph, with commas, and text of the article. " * 6
+_PARAGRAPH = " ".join(_LONG.split())
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div class='content has-sidebar'><article><p>Body</p></article><div class=sidebar>Side</div></div>", "Body"),
+    ("<div id=page-with-comments><main><p>Body</p></main><div id=comments><article class=comment>Long, long, long"
+     "</article></div></div>", "Body"),
+    (f"<div class='page has-header no-ads'><div><p>{_LONG}</p></div><div class=ads>Buy</div></div><a href=x>End</a>",
+     _PARAGRAPH),
+    (f"<article><p>Body</p></article><div class=related><article><p>{_LONG}</p></article></div>", "Body"),
+    ("<main>Path<div class='content has-sidebar'><div class=no-ads><article><p>Body</p></article></div></div></main>",
+     "Path\nBody"),
+    (f"<article><h1>T</h1><div class='text no-sidebar'><p>{_LONG}</p></div></article>", f"T\n{_PARAGRAPH}"),
+    (f"<div id=page-with-comments><p>{_LONG}</p><div id=comments><p>{_LONG * 2}</p></div></div>", _PARAGRAPH),
+    (f"<div><p>{_LONG}</p></div><div class=sidebar><article>Other news</article></div>", _PARAGRAPH),
+    (f"<div><p>Short body</p></div><div id=comments><p>{_LONG}</p></div>", "Short body"),
+])
+def test_names_do_not_cut_the_article(page, text):
+    assert main_text(page) == text
+
+
 def test_deep_page_keeps_its_text():
     assert main_text("<div>" * 5000 + "deep text") == "deep text"
 
