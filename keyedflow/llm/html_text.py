@@ -2,8 +2,9 @@
 
 Every text block passes points for its length and commas to the elements
 around it, fewer with distance. An element's points are discounted by the share
-of its text that lies in links. The best element is the article; siblings that
-score well beside it are kept too. Elements that never
+of its text that lies in links. The best element leads to the article: the
+article or main element around it, with siblings that score well, or on pages
+without one all text around it that is not mostly links. Elements that never
 hold article text (menus, forms, scripts and so on) are cut before, and so are
 those named as adverts, reader comments and the like, unless the page's article
 lies in them.
@@ -219,17 +220,18 @@ def main_text(page: str | None) -> str:
     outer = [e for e in best.path() if e.tag == "article"] or [e for e in best.path() if e.tag == "main"]
     best = outer[-1] if outer else best
     keep = {id(best)}
-    if best.parent is not None:
+    if outer and best.parent is not None:
         keep |= {id(e) for e in elements if e.parent is best.parent and e.tag not in _INLINE
                  and e.score() >= max(5.0, 0.2 * best.score()) and e.linked < 0.3 * e.chars}
 
-    def stays(owner: _Element) -> bool:
+    def stays(owner: _Element, text: str, linked: int) -> bool:
         path = list(owner.path())
         if any(_is_link_list(e) or e.doubt and best not in path for e in path if id(e) not in around):
             return False
-        return any(id(e) in keep for e in path)
+        # Without an article or main element, its title, lead and sections can lie anywhere around the best.
+        return any(id(e) in keep for e in path) or not outer and (owner.tag == "h1" or 2 * linked < len(text))
 
-    return "\n".join(text for owner, text, _ in blocks if stays(owner))
+    return "\n".join(text for owner, text, linked in blocks if stays(owner, text, linked))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url"),

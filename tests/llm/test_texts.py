@@ -47,6 +47,13 @@ def test_names_do_not_cut_the_article(page, text):
     assert main_text(page) == text
 
 
+def test_page_of_plain_sections_keeps_them_all():
+    page = (f"<body><div id=nav><a href=x>Home</a></div><h1>Title</h1><p>Lead.</p><div>{f'<p>{_LONG}</p>' * 20}</div>"
+            f"<div><div><h2>Next</h2>{f'<p>{_LONG}</p>' * 3}</div></div>"
+            "<ul><li><a href=a>One</a><li><a href=b>Two</a><li><a href=c>Three</a></ul><div><a href=d>More</a></div>")
+    assert main_text(page).split("\n") == ["Title", "Lead.", *[_PARAGRAPH] * 20, "Next", *[_PARAGRAPH] * 3]
+
+
 def test_deep_page_keeps_its_text():
     assert main_text("<div>" * 5000 + "deep text") == "deep text"
 
