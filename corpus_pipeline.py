@@ -4,8 +4,8 @@ Each stage takes the documents that the one before it kept, applies one operator
 of ``keyedflow.llm`` to all of them and returns what it keeps. ``run`` writes
 each result as Parquet and reads it again for the next stage.
 
-Rows without an id can't be told apart later on, so the first stage drops them.
-Rows that repeat an id are judged alike and stay or go together.
+Rows without an id are documents of their own. Rows that repeat an id are judged
+alike and stay or go together.
 """
 
 from __future__ import annotations
@@ -18,10 +18,22 @@ from keyedflow.llm.common import stored
 from keyedflow.llm.jobs import tokenizer_path
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: the id or, in rows without one, a number above all ids.
+
+    Those rows are stored first, so that they keep their numbers.
+    """
+    above = F.lit(1 << 62).cast("decimal(20,0)") * 2
+    unnamed = stored(docs.where("doc_id IS NULL").withColumn("_row", F.monotonically_increasing_id()),
+                     "documents_without_id")
+    return (docs.where("doc_id IS NOT NULL").withColumn("_key", F.col("doc_id").cast("decimal(20,0)"))
+            .unionByName(unnamed.withColumn("_key", (above + F.col("_row")).cast("decimal(20,0)")).drop("_row")))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     judged = quality.apply_quality_rules(docs, keep=docs.columns)
-    return judged.where("kept AND doc_id IS NOT NULL").select(*docs.columns)
+    return judged.where("kept").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,18 +44,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    stay = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(stay, "doc_id", "left_semi").select(*docs.columns)
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed, "_key")
+    stay = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
+    return keyed.join(stay, "_key", "left_semi").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, rounded to whole documents."""
-    mixed = mixing.mix_sources(docs, mixing.word_count(F.col("text")))
+    keyed = _keyed(docs)
+    mixed = mixing.mix_sources(keyed, mixing.word_count(F.col("text")), "_key")
     # Rows that repeat an id share what the mix takes of it.
-    times = mixed.groupBy("doc_id").agg(
+    times = mixed.groupBy("_key").agg(
         F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).where("_times > 0")
-    return (docs.join(stored(times, "document_repeats"), "doc_id")
+    return (keyed.join(stored(times, "document_repeats"), "_key")
             .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
 
 

@@ -87,3 +87,16 @@ def test_pipeline_stages_take_odd_rows(spark, odd_docs):
         packed = STAGES[-1][1](spark, docs, "")
         assert {"doc_id", "sequence_id", "offset"} <= set(packed.columns)
         packed.count()
+
+
+def test_pipeline_keeps_documents_without_an_id(spark):
+    from corpus_pipeline import STAGES
+
+    texts = [" ".join(f"the {name}{i} of the {name}{i * i}" for i in range(40)) for name in ("river", "stone", "cloud")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (2 ** 63 - 1, texts[2])]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in STAGES[:-1]:
+        docs = stage(spark, docs, "")
+    assert sorted((r["text"], r["doc_id"]) for r in docs.collect()) == sorted(
+        [(texts[0], None), (texts[1], None), (texts[2], 2 ** 63 - 1)])
