@@ -1,8 +1,8 @@
 """Preparation of text corpora for language-model training.
 
-Ten operators over tables of documents: main-text extraction from HTML, quality
+Operators over tables of documents: main-text extraction from HTML, quality
 rules, removal of passages repeated across documents, exact and near
 de-duplication, toxicity scores, mixing of sources, token files, sequence
-packing and shard placement. Each module holds one operator with a general
+packing, shard placement, token counts, periodic runs and ranked search. Each module holds one operator with a general
 interface; ``jobs`` applies them to the tables of a folder.
 """

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from keyedflow.llm import (
     exact_dedup,
     html_text,
+    lexical_search,
     line_dedup,
     mixing,
     packing,
+    piece_counts,
     quality,
     sharding,
     simhash,
@@ -29,8 +31,8 @@ from keyedflow.sources.tables import read_table
 SHARDS = tuple(f"shard-{i:04d}" for i in range(256))
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +94,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document and its group of near-duplicates."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens every document has, and whether they are more than 4,096."""
+    return piece_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find leaked items."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"),
+                                         read_table(spark, tables_dir, "benchmark"))
