@@ -24,23 +24,29 @@ from pyspark.sql import functions as F
 from keyedflow.llm.common import map_rows
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW = frozenset("script style noscript template iframe textarea title svg math object canvas".split())
+_RAW = frozenset("script style noscript template iframe textarea title svg object canvas annotation".split())
 _CUT = frozenset("nav aside footer form button select dialog menu audio video head".split()) | _RAW
 _INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
-    q s samp small span strike strong sub sup time tt u var wbr""".split())
+    q s samp small span strike strong sub sup time tt u var wbr
+    math mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup msup mtext munder munderover semantics
+    """.split())
 # Elements that a run of text goes on around.
 _WITHIN_TEXT = _INLINE | _RAW
 _CUT_ROLES = frozenset("""navigation banner contentinfo complementary search dialog alertdialog alert
     form menu menubar toolbar""".split())
-# Words in class and id values that mark what is not the article.
-_CUT_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs
+# Class and id names that mark what is not the article: each word of the name is among these,
+# or only says what kind of part it is.
+_CUT_NAMES = frozenset("""ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs
     comment comments commentlist consent cookie cookies disqus footer gdpr login menu modal nav navbar
     navigation newsletter notice notices notification pagination popup promo promoted related replies
     reply share sharing sidebar signup sponsor sponsored subscribe teaser toolbar topbar widget""".split())
-# Of these, the words for texts by others, which can outgrow the article; and words that say
-# that an element only has such a part.
+_PART_NAMES = frozenset("""area articles bar block blog box button buttons container content form google header
+    icons items link links list main page posts primary reader readers secondary section site slot social
+    stories thread top user users wrap wrapper""".split())
+# Names for texts by others, which can outgrow the article.
 _OTHER_TEXTS = frozenset("comment comments commentlist disqus related replies reply teaser".split())
-_HAVING = frozenset("has layout main no page with without".split())
+# Within an article, other ids than these and adverts come from the titles of sections.
+_ADVERTS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising sponsored".split())
 _SOME, _SURE = 1, 2
 # Deeper elements hang on the last allowed level, as in browsers; their text is kept.
 _MAX_DEPTH = 512
@@ -65,7 +71,6 @@ class _Element:
     points: float = 0.0
     chars: int = 0
     linked: int = 0
-    links: int = 0
 
     def path(self) -> Iterator[_Element]:
         at: _Element | None = self
@@ -84,19 +89,33 @@ def _judge(tag: str, attributes: str, inside: set[str]) -> tuple[bool, int]:
     found = {name.lower(): a or b or c for name, a, b, c in _ATTR.findall(attributes)} if attributes else {}
     if "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", "")):
         return True, 0
-    names = {p.lower() for k in ("class", "id") for p in _NAME_PARTS.findall(found.get(k, ""))}
+    names = _marks(found.get("class", ""))
+    own = _marks(found.get("id", ""))
+    names |= own & (_OTHER_TEXTS | _ADVERTS) if "article" in inside else own
     if tag in ("html", "body", "main") or tag == "article" and "article" not in inside and "comment" not in names:
         return False, 0
     if found.get("role", "").lower() in _CUT_ROLES:
         return True, 0
-    if names & _OTHER_TEXTS and not names & _HAVING:
+    # Headings take their ids from their titles, and paragraphs their classes from what they say.
+    if re.fullmatch("h[1-6]", tag) or tag == "p" and found.get("class", "").lower() not in _CUT_NAMES:
+        return False, 0
+    if names & _OTHER_TEXTS:
         return False, _SURE
     # The header of an article holds its title; any other is the site's.
-    heading = re.fullmatch("h[1-6]", tag)
-    site = "article" not in inside and not heading and (tag == "header" or names & {"header", "masthead"})
+    site = "article" not in inside and (tag == "header" or names & {"header", "masthead"})
     return False, _SOME if site or names & _CUT_NAMES else 0
 
 
+def _marks(names: str) -> set[str]:
+    """The words of those names that as a whole mark something else than article text."""
+    found = set()
+    for name in names.split():
+        words = {w.lower() for w in _NAME_PARTS.findall(name)}
+        if words <= {"header", "masthead"} or words & _CUT_NAMES and words <= _CUT_NAMES | _PART_NAMES:
+            found |= words
+    return found
+
+
 def _cut_doubtful(elements: list[_Element]) -> None:
     """Cut the elements whose names speak against them, unless the page's article may lie in them.
 
@@ -186,8 +205,6 @@ def _tree(page: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]:
         elements.append(at)
         if tag == "a":
             depth_a += 1
-            for e in at.path():
-                e.links += 1
     add(page[pos:])
     end_block(block_of(at))
     _cut_doubtful(elements)
@@ -199,10 +216,6 @@ def _tree(page: str) -> tuple[list[tuple[_Element, str, int]], list[_Element]]:
     return blocks, elements
 
 
-def _is_link_list(e: _Element) -> bool:
-    return e.tag not in ("p", "article", "main", "body") and e.links >= 3 and e.linked > 0.8 * e.chars
-
-
 def main_text(page: str | None) -> str:
     """The article of one page, its blocks joined by line feeds; empty for a null or empty page."""
     if not page:
@@ -226,7 +239,7 @@ def main_text(page: str | None) -> str:
 
     def stays(owner: _Element, text: str, linked: int) -> bool:
         path = list(owner.path())
-        if any(_is_link_list(e) or e.doubt and best not in path for e in path if id(e) not in around):
+        if any(e.doubt and best not in path for e in path if id(e) not in around):
             return False
         # Without an article or main element, its title, lead and sections can lie anywhere around the best.
         return any(id(e) in keep for e in path) or not outer and (owner.tag == "h1" or 2 * linked < len(text))
@@ -239,7 +252,8 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str,
     """One row per page: the ``keep`` columns, ``text`` and ``n_chars``, its length in code points.
 
     A null or empty page, and one without article text, gives an empty text.
-    Repeated rows give repeated rows; columns not named in ``keep`` are ignored.
+    Pages of any length are read whole. Repeated rows give repeated rows, an empty
+    table an empty one, and columns not named in ``keep`` are ignored.
     """
     fields = [f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in keep]
 

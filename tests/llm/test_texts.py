@@ -42,11 +42,26 @@ _PARAGRAPH = " ".join(_LONG.split())
     (f"<div id=page-with-comments><p>{_LONG}</p><div id=comments><p>{_LONG * 2}</p></div></div>", _PARAGRAPH),
     (f"<div><p>{_LONG}</p></div><div class=sidebar><article>Other news</article></div>", _PARAGRAPH),
     (f"<div><p>Short body</p></div><div id=comments><p>{_LONG}</p></div>", "Short body"),
+    ("<article><section id=related-work><h2 id=comment-faire>Comment faire</h2><p class=share-price>Up</p></section>"
+     "<h2 id=how-login-works>Login</h2><section id=notifications><p>Alerts</p></section></article>",
+     "Comment faire\nUp\nLogin\nAlerts"),
+    ("<article><p>Sources:</p><ul><li><a href=a>One</a><li><a href=b>Two</a><li><a href=c>Three</a></ul></article>",
+     "Sources:\nOne\nTwo\nThree"),
+    ("<article><p>So <math><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup></math> holds</p></article>",
+     "So a=b2 holds"),
 ])
 def test_names_do_not_cut_the_article(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("other", [
+    "<div class=ad>Buy</div>", "<p class=advert>Buy</p>", "<div id=ad-top-2>Buy</div>", "<div class='social share-box'>x</div>",
+    "<section id=comments><p>Nice, very, very nice</p></section>", "<div class=relatedPosts><a href=x>More</a></div>",
+    "<ul class=post-nav role=navigation><li><a href=x>Next</a></ul>", "<div class='newsletter-signup box'>Mail</div>"])
+def test_other_parts_go_from_within_the_article(other):
+    assert main_text(f"<article><h1>T</h1><p>{_LONG}</p>{other}<p>End</p></article>") == f"T\n{_PARAGRAPH}\nEnd"
+
+
 def test_page_of_plain_sections_keeps_them_all():
     page = (f"<body><div id=nav><a href=x>Home</a></div><h1>Title</h1><p>Lead.</p><div>{f'<p>{_LONG}</p>' * 20}</div>"
             f"<div><div><h2>Next</h2>{f'<p>{_LONG}</p>' * 3}</div></div>"
@@ -65,6 +80,14 @@ def test_pages_keep_rows_and_order_of_columns(spark):
     assert got == [(1, "u", "a b", 3), (1, "u", "a b", 3), (2, None, "", 0)]
 
 
+def test_odd_tables_of_pages(spark):
+    rows = [(1, "<p>" + "long text, " * 100_000, "x", 5), (2, "", None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string, n_chars int")
+    got = {r["page_id"]: r for r in extract_main_text(pages, keep=("page_id",)).collect()}
+    assert got[1]["text"] == ("long text, " * 100_000).strip() and got[2]["n_chars"] == 0
+    assert extract_main_text(pages.limit(0), keep=("page_id",)).collect() == []
+
+
 def test_quality_measures_equal_a_plain_count(odd_docs, odd_texts, no_docs):
     got = apply_quality_rules(odd_docs, keep=["id"]).collect()
     for r in got:
