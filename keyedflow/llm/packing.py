@@ -43,24 +43,25 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     but the first are full. A null or empty text is one piece of one id.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer)
-        for batch in batches:
-            for rows in slices(batch, "text", 4 << 20):
-                ids, ends = with_end_ids(*own.encode_column(rows.column("text")), end_id)
-                lengths = np.diff(ends, prepend=0)
-                n = -(-lengths // max_tokens)
-                row = np.repeat(np.arange(len(n)), n)
-                piece = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-                first = lengths - (n - 1) * max_tokens
-                start = np.where(piece == 0, 0, first[row] + (piece - 1) * max_tokens)
-                length = np.where(piece == 0, first[row], max_tokens)
-                data = memoryview(ids.astype("<u4", copy=False)).cast("B")
-                at = (ends - lengths)[row] + start
-                crc = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(at.tolist(), (at + length).tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start),
-                     pa.array(length), pa.array(crc, pa.int64())],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        with encoder(tokenizer) as own:
+            for batch in batches:
+                for rows in slices(batch, "text", 4 << 20):
+                    ids, ends = with_end_ids(*own.encode_column(rows.column("text")), end_id)
+                    lengths = np.diff(ends, prepend=0)
+                    n = -(-lengths // max_tokens)
+                    row = np.repeat(np.arange(len(n)), n)
+                    piece = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+                    first = lengths - (n - 1) * max_tokens
+                    start = np.where(piece == 0, 0, first[row] + (piece - 1) * max_tokens)
+                    length = np.where(piece == 0, first[row], max_tokens)
+                    data = memoryview(ids.astype("<u4", copy=False)).cast("B")
+                    at = (ends - lengths)[row] + start
+                    crc = [zlib.crc32(data[4 * a:4 * b])
+                           for a, b in zip(at.tolist(), (at + length).tolist(), strict=True)]
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column("id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start),
+                         pa.array(length), pa.array(crc, pa.int64())],
+                        names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()

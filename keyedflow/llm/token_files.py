@@ -56,14 +56,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
             return pa.RecordBatch.from_arrays(
                 row, names=["part", "segment", "n_tokens", "doc_ids", "doc_lengths", "payload"])
 
-        own = encoder(tokenizer)
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                ids, ends = with_end_ids(*own.encode_column(rows.column("text")), end_id)
-                held.append((rows.column("id"), ids, np.diff(ends, prepend=0)))
-                tokens += len(ids)
-                if tokens >= SEGMENT_TOKENS:
-                    yield segment()
+        with encoder(tokenizer) as own:
+            for batch in batches:
+                for rows in slices(batch, "text"):
+                    ids, ends = with_end_ids(*own.encode_column(rows.column("text")), end_id)
+                    held.append((rows.column("id"), ids, np.diff(ends, prepend=0)))
+                    tokens += len(ids)
+                    if tokens >= SEGMENT_TOKENS:
+                        yield segment()
         if held:
             yield segment()
 

@@ -16,7 +16,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -40,32 +42,41 @@ _PIECE = re.compile(
 
 _WORD = re.compile(f" ?[{_LATIN}]+")
 
-_encoders: dict[tuple[str, int], TextEncoder] = {}
 
+@lru_cache(maxsize=1)
+def _loaded(path: str) -> TextEncoder:
+    return TextEncoder(path)
 
-def encoder(path: str, max_pieces: int = 600_000) -> TextEncoder:
-    """This process's encoder for the tokenizer file ``path``; tasks of one worker share it."""
-    key = (path, max_pieces)
-    if key not in _encoders:
-        _encoders[key] = TextEncoder(path, max_pieces)
-    return _encoders[key]
+
+@contextmanager
+def encoder(path: str) -> Iterator[TextEncoder]:
+    """An encoder for the tokenizer file ``path`` while a task needs it.
+
+    Tasks of one worker share the tokenizer. The pieces that a task has met are
+    forgotten with it, so that idle workers hold little memory.
+    """
+    own = _loaded(path)
+    try:
+        yield own
+    finally:
+        own.forget()
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    ``max_pieces`` bounds the memory of the piece table, which starts afresh
+    ``max_bytes`` bounds the memory of the piece table, which starts afresh
     when full; it never changes a result.
     """
 
-    def __init__(self, path: str, max_pieces: int = 600_000):
+    def __init__(self, path: str, max_bytes: int = 96 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._max = max_pieces
-        self._pieces: dict[str, bytes] = {}
+        self._max = max_bytes
+        self.forget()
         spec = json.loads(self._tokenizer.to_str())
         pre = spec.get("pre_tokenizer") or {}
         self._special = [t["content"] for t in spec.get("added_tokens") or []]
@@ -82,6 +93,12 @@ class TextEncoder:
             self._words.pre_tokenizer = CharDelimiterSplit("\n")
             self._mark = "\n" + "".join(p for p, _ in split("\n")) + "\n"
 
+    def forget(self) -> None:
+        """Free the piece table."""
+        self._pieces: dict[str, bytes] = {}
+        self._held = 0
+        pa.default_memory_pool().release_unused()
+
     def _direct(self, texts: Sequence[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
@@ -166,12 +183,14 @@ class TextEncoder:
 
     def _look_up(self, cut: list[list[str]]) -> list[list[bytes]]:
         """The ids of each piece; new pieces are encoded first."""
-        if len(self._pieces) > self._max:
-            self._pieces.clear()
+        if self._held > self._max:
+            self.forget()
         table = self._pieces
         found = [list(map(table.get, pieces)) for pieces in cut]
         gaps = [[i for i, ids in enumerate(got) if ids is None] if None in got else () for got in found]
-        self._learn({pieces[i] for pieces, at in zip(cut, gaps, strict=True) for i in at})
+        new = {pieces[i] for pieces, at in zip(cut, gaps, strict=True) for i in at}
+        self._learn(new)
+        self._held += 250 * len(new) + 4 * sum(map(len, new))
         for pieces, got, at in zip(cut, found, gaps, strict=True):
             for i in at:
                 got[i] = table[pieces[i]]

@@ -26,7 +26,8 @@ def _ids(tokenizer, text):
 def test_column_encoding_equals_the_tokenizer(tokenizer, texts):
     texts = [*texts, None, "a<|endoftext|>b"]
     plain = Tokenizer.from_file(tokenizer)
-    ids, ends = encoder(tokenizer).encode_column(pa.array(texts, pa.string()))
+    with encoder(tokenizer) as own:
+        ids, ends = own.encode_column(pa.array(texts, pa.string()))
     assert [p.tolist() for p in np.split(ids, ends[:-1])] == [
         plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
