@@ -32,13 +32,13 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = quality.apply_quality_rules(docs, keep=docs.columns)
-    return judged.where("kept").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return quality.apply_quality_rules(rows, "row.text", keep=["row"]).where("kept").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one holds; emptied ones go."""
-    cut = line_dedup.remove_repeated_chunks(docs).where(F.trim("text") != "")
+    cut = line_dedup.remove_repeated_chunks(docs, count_col=None).where(F.trim("text") != "")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -57,7 +57,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     # Rows that repeat an id share what the mix takes of it.
     times = mixed.groupBy("_key").agg(
         F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).where("_times > 0")
-    return (keyed.join(stored(times, "document_repeats"), "_key")
+    # The repeats grow with the documents, so they are joined the same way at every size.
+    return (keyed.join(stored(times, "document_repeats").hint("merge"), "_key")
             .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
 
 

@@ -86,9 +86,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard that every document is placed on."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "n_chars")
-    return sharding.place_on_shards(docs, SHARDS)
+    """Every document with the shard that it is placed on."""
+    return sharding.place_on_shards(read_table(spark, tables_dir, "documents"), SHARDS)
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

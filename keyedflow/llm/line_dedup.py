@@ -108,8 +108,10 @@ def _hashes_clash(marked: DataFrame) -> bool:
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           min_words: int = 50) -> DataFrame:
-    """All rows and columns of ``docs``, repeated chunks cut from the text, plus ``removed_lines``.
+                           min_words: int = 50, count_col: str | None = "removed_lines") -> DataFrame:
+    """All rows and columns of ``docs``, repeated chunks cut from the text, plus the number of lines cut.
+
+    That number, named ``count_col``, takes the place of a column of that name.
 
     The copy in the row with the smallest id stays (nulls first; in one text,
     the earliest). Null texts stay null, and texts without a repeat are
@@ -146,4 +148,5 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     text = F.col("_row")[text_col]
     cut = marked.select("_row", without(text, F.col("_places")).alias("_cut"))
     return cut.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col("_row")[c].alias(c)
-                        for c in docs.columns], F.col("_cut.removed").alias("removed_lines"))
+                        for c in docs.columns if c != count_col],
+                      *([F.col("_cut.removed").alias(count_col)] if count_col else []))

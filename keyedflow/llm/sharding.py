@@ -41,15 +41,18 @@ def lookup_table(shards: Sequence[str], slots: int = SLOTS) -> np.ndarray:
 
 def place_on_shards(docs: DataFrame, shards: Sequence[str], key_cols: Sequence[str] = ("doc_id",),
                     slots: int = SLOTS) -> DataFrame:
-    """All rows and columns of ``docs`` plus ``slot`` and ``shard``.
+    """All rows and columns of ``docs`` plus ``slot`` and ``shard``, in place of columns of these names.
 
     The table has one row per slot, a fixed number whatever the data, and is
     broadcast. Rows with equal keys share a shard; null keys hash like any
     value. To spread a key that is null or repeated often, add columns to
-    ``key_cols``.
+    ``key_cols``. Texts, also null, empty and very long ones, pass unread, and an
+    empty table gives an empty one.
     """
     owners = lookup_table(shards, slots)
     table = docs.sparkSession.createDataFrame(
-        [(i, shards[o]) for i, o in enumerate(owners.tolist())], "slot int, shard string")
+        [(i, shards[o]) for i, o in enumerate(owners.tolist())], "_slot int, _shard string")
     slot = F.pmod(F.xxhash64(*key_cols), F.lit(slots)).cast("int")
-    return docs.withColumn("slot", slot).join(F.broadcast(table), "slot").select(*docs.columns, "slot", "shard")
+    others = [c for c in docs.columns if c not in ("slot", "shard")]
+    return docs.withColumn("_slot", slot).join(F.broadcast(table), "_slot").select(
+        *others, F.col("_slot").alias("slot"), F.col("_shard").alias("shard"))

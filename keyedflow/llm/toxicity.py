@@ -88,7 +88,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-    sample = stored(rows.orderBy(F.xxhash64("text"), "label").limit(max_rows), "toxicity_sample")
+    # Choosing leaves the sample in one part; it is spread so that many tasks read its texts.
+    sample = stored(rows.orderBy(F.xxhash64("text"), "label").limit(max_rows).repartition(16), "toxicity_sample")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, dtype=np.float32), 0.0)
@@ -140,7 +141,9 @@ def score_texts(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
                 keep: tuple[str, ...] = ("doc_id",), threshold: float = 0.7) -> DataFrame:
     """The ``keep`` columns, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on), per row.
 
-    Null and empty texts get the score of a text without any n-gram.
+    Null and empty texts get the score of a text without any n-gram, equal rows
+    equal scores. Texts of any length are scored whole; an empty table gives an
+    empty one.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

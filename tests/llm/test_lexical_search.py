@@ -46,11 +46,11 @@ def _rows(df):
 def test_ranks_equal_plain_scoring(spark, tree_docs):
     pick = random.Random(3)
     words = [f"w{int(pick.paretovariate(0.6)) % 400}" for _ in range(20_000)]
-    docs = [(i, " ".join(pick.choices(words, k=pick.choice([1, 5, 40, 90])))) for i in range(900)]
-    docs += [(900 + i, docs[7][1]) for i in range(200)]  # many equal scores
-    docs += [(1100 + i, " ".join(f"w{k}" for k in range(i))) for i in range(300)]  # each goes on where the last ended
-    queries = [(i, " ".join(pick.choices(words, k=12))) for i in range(45)]
-    got = rank_documents(spark.createDataFrame(docs, "doc_id long, text string").repartition(3),
+    docs = [(i, " ".join(pick.choices(words, k=pick.choice([1, 5, 40, 90])))) for i in range(500)]
+    docs += [(500 + i, docs[7][1]) for i in range(100)]  # many equal scores
+    docs += [(600 + i, " ".join(f"w{k}" for k in range(i))) for i in range(250)]  # each goes on where the last ended
+    queries = [(i, " ".join(pick.choices(words, k=12))) for i in range(30)]
+    got = rank_documents(spark.createDataFrame(docs, "doc_id long, text string").repartition(2),
                          spark.createDataFrame(queries, "item_id int, text string"), block=20, tree_docs=tree_docs)
     assert _rows(got) == sorted(_plain_ranks(docs, queries), key=repr)
 

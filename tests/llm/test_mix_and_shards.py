@@ -40,12 +40,31 @@ def test_small_sources_meet_their_targets_beside_a_huge_one(spark):
     rows = [(i, 48_000_000, "huge") for i in range(100)]
     rows += [(1000 + 10 * k + i, 200, f"small{k}") for k in range(20) for i in range(10)]
     docs = spark.createDataFrame(rows, "doc_id long, words long, source string")
-    got = mix_sources(docs, F.col("words"), keep=["source"]).groupBy("source").agg(
+    got = mix_sources(docs, F.col("words"), keep=["source"], shuffle_by=()).groupBy("source").agg(
         F.sum("taken").alias("taken"), F.min("taken").alias("least"), F.first("target").alias("target")).collect()
     assert len(got) == 21
     assert all(abs(r["taken"] - r["target"]) <= 10 and r["least"] > 0 for r in got)
 
 
+def test_mix_equals_a_plain_schedule_however_the_input_is_split(spark, tmp_path):
+    """Slot by slot, each source hands out the words of its shuffled documents."""
+    rows = [(i, " ".join(["w"] * (i * 7 % 31)), "abc"[min(2, i % 5)]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = {r[0]: r[1] for r in docs.select("doc_id", F.xxhash64(F.lit(7), "doc_id", "text")).collect()}
+    shuffled = {s: [i for i, text, own in sorted(rows, key=lambda r: order[r[0]]) if own == s for _ in text.split()]
+                for s in "abc"}
+    targets = target_sizes([len(shuffled[s]) for s in "abc"], [1, 2, 3], 3)
+    taken = {r[0]: 0 for r in rows}
+    for s, slots in zip("abc", slot_counts(targets), strict=True):
+        for k in range(min(slots, 3 * len(shuffled[s]))):
+            taken[shuffled[s][k % len(shuffled[s])]] += 1
+    for parts in (1, 7):
+        path = str(tmp_path / f"docs{parts}")
+        docs.repartition(parts).write.parquet(path)
+        got = mix_sources(spark.read.parquet(path), word_count(F.col("text"))).collect()
+        assert {r["doc_id"]: r["taken"] for r in got} == taken
+
+
 def test_mix_of_odd_rows(odd_docs, no_docs):
     got = mix_sources(odd_docs, word_count(F.col("text"))).collect()
     assert len(got) == odd_docs.count()
@@ -64,6 +83,16 @@ def test_lookup_table_is_even_and_stable():
         lookup_table(names, 100)
 
 
+def test_shards_equal_a_plain_lookup(spark):
+    docs = spark.range(500).selectExpr("id AS doc_id", "'old' AS shard", "1 AS slot", "'t' AS text")
+    hashes = [r[0] for r in docs.select(F.xxhash64("doc_id")).collect()]
+    owners = lookup_table(["a", "b", "c"], 101)
+    got = place_on_shards(docs, ["a", "b", "c"], slots=101)
+    assert got.columns == ["doc_id", "text", "slot", "shard"]
+    assert [(r["slot"], r["shard"]) for r in got.orderBy("doc_id").collect()] == [
+        (h % 101, "abc"[owners[h % 101]]) for h in hashes]
+
+
 def test_every_row_gets_a_shard(odd_docs, no_docs):
     got = place_on_shards(odd_docs, ["a", "b", "c"]).collect()
     assert len(got) == odd_docs.count() and {r["shard"] for r in got} <= {"a", "b", "c"}
@@ -74,13 +103,15 @@ def test_every_row_gets_a_shard(odd_docs, no_docs):
 def test_pipeline_stages_take_odd_rows(spark, odd_docs):
     from corpus_pipeline import STAGES
 
-    columns = ["doc_id", "text", "lang", "source", "n_chars"]
+    clashing = ["n_words", "kept", "removed_lines", "shard", "size", "taken"]
+    columns = ["doc_id", "text", "lang", "source", "n_chars", *clashing]
     story = " ".join(f"the word{i} of the day" for i in range(40))
     good = spark.createDataFrame([(100, story, "en", "a", 1), (101, story, None, None, None)],
                                  "doc_id long, text string, lang string, source string, n_chars long")
     odd = odd_docs.select("doc_id", "text", F.lit(None).cast("string").alias("lang"), "source",
                           F.lit(None).cast("long").alias("n_chars"))
     for docs in (odd, odd.unionByName(good), odd.limit(0)):
+        docs = docs.select("*", *[F.lit(1).alias(c) for c in clashing])
         for _, stage in STAGES[:-1]:
             docs = stage(spark, docs, "")
             assert docs.columns == columns
