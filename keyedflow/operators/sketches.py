@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyedflow.session import ship_library
+
 
 def approx_distinct_by_key(df: DataFrame, key: str, value: str, out: str,
                            rsd: float = 0.01) -> DataFrame:
@@ -57,6 +59,7 @@ def heavy_hitters(items: DataFrame, item: str, capacity: int = 1000) -> DataFram
     undercounts an item by at most its own item count / (capacity + 1), so the
     sums undercount by at most N / (capacity + 1).
     """
+    ship_library(items.sparkSession)
     schema = T.StructType([T.StructField(item, T.StringType()),
                            T.StructField("count", T.LongType())])
     local = items.select(item).mapInPandas(_summaries(item, capacity), schema)

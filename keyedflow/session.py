@@ -7,7 +7,6 @@ gets a fresh sub-folder, so reruns never overwrite each other.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 import zipfile
@@ -76,14 +75,13 @@ def materialize(df):
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, unless PYTHONPATH already names its folder there.
+    """Send this package to the executors, once per Spark context.
 
     Functions that run in Python workers are loaded by module name, so the
-    workers must be able to import the package. Done once per Spark context.
+    workers must be able to import the package.
     """
     context, package = spark.sparkContext, Path(__file__).resolve().parent
-    on_path = {os.path.realpath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p}
-    if str(package.parent) in on_path or getattr(context, "_keyedflow_shipped", False):
+    if getattr(context, "_keyedflow_shipped", False):
         return
     archive = Path(tempfile.mkdtemp(prefix="keyedflow-")) / "keyedflow.zip"
     with zipfile.ZipFile(archive, "w") as z:
