@@ -7,6 +7,7 @@ gets a fresh sub-folder, so reruns never overwrite each other.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 import zipfile
@@ -74,6 +75,19 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def ship_library_for_streams(spark: SparkSession) -> None:
+    """As ``ship_library``, also for the Python process that prepares keyed state on the driver.
+
+    That process doesn't see the files sent to executors, so it gets the
+    package's folder through its environment.
+    """
+    ship_library(spark)
+    own, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if own not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, own])
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per Spark context.
 

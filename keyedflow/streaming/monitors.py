@@ -1,15 +1,11 @@
-"""Streaming jobs that keep their own state as versioned tables.
-
-* :func:`start_lag_monitor` follows the commit log and the topics and keeps
-  each group's lag per partition current. Latest commits are merged into a
-  small table each micro-batch; the distinct offsets seen so far are kept
-  per topic partition; the lag table is rewritten from both.
-* :func:`start_log_ingest` assembles client log records from lines that may
-  arrive in any order and in several micro-batches. A record is written once
-  it is complete: the next record line of its file is known and every line in
-  between has arrived. Incomplete lines stay pending, and the spans of lines
-  written so far are kept, so no record is written twice; :func:`flush_log_ingest`
-  writes the records still pending once every file is complete.
+"""Client log records assembled from a stream of lines.
+
+Lines may arrive in any order and in several micro-batches.
+:func:`start_log_ingest` writes a record once it is complete: the next record
+line of its file is known and every line in between has arrived. Incomplete
+lines stay pending, and the spans of lines written so far are kept, so no record
+is written twice; :func:`flush_log_ingest` writes the records still pending once
+every file is complete.
 """
 
 from __future__ import annotations
@@ -21,77 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyedflow.operators.scan import running_agg
 from keyedflow.plans.client_logs import LINE_CHUNK, RECORD_COLUMNS, assign_records, group_records, parse_records
-from keyedflow.plans.consumer_groups import consumer_lag, latest_commits
 from keyedflow.streaming.common import run_until_caught_up
 from keyedflow.streaming.tables import read_before, read_latest, versions, write_version
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("group_id", T.StringType()), T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()), T.StructField("committed_offset", T.LongType()),
-    T.StructField("leader_epoch", T.IntegerType()), T.StructField("metadata", T.StringType()),
-    T.StructField("commit_ts", T.TimestampType()), T.StructField("member_id", T.StringType())])
-
-LATEST_SCHEMA = T.StructType([
-    T.StructField("group_id", T.StringType()), T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()), T.StructField("committed_offset", T.LongType()),
-    T.StructField("commit_ts", T.TimestampType())])
-
-OFFSETS_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType())])
-
-LAG_SCHEMA = T.StructType([
-    *LATEST_SCHEMA.fields, T.StructField("log_end_offset", T.LongType()),
-    T.StructField("lag", T.LongType()), T.StructField("records_behind", T.LongType())])
-
-
-def lag_events(commits: DataFrame, topics: dict[str, DataFrame]) -> DataFrame:
-    """One stream of commits and topic positions: kind, group_id, topic, partition, offset, commit_ts."""
-    parts = [commits.select(F.lit("commit").alias("kind"), "group_id", "topic", "partition",
-                            F.col("committed_offset").alias("offset"), "commit_ts")]
-    for name, stream in topics.items():
-        parts.append(stream.select(F.lit("record").alias("kind"),
-                                   F.lit(None).cast("string").alias("group_id"),
-                                   F.lit(name).alias("topic"), "partition", "offset",
-                                   F.lit(None).cast("timestamp").alias("commit_ts")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _lag_sink(spark: SparkSession, out_dir: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        commits = (batch.where(F.col("kind") == "commit")
-                   .select("group_id", "topic", "partition",
-                           F.col("offset").alias("committed_offset"), "commit_ts"))
-        latest = latest_commits(read_before(spark, f"{out_dir}/latest", batch_id, LATEST_SCHEMA)
-                                .unionByName(commits))
-        offsets = (read_before(spark, f"{out_dir}/offsets", batch_id, OFFSETS_SCHEMA)
-                   .unionByName(batch.where(F.col("kind") == "record")
-                                .select("topic", "partition", "offset"))
-                   .dropDuplicates())
-        write_version(latest, f"{out_dir}/latest", batch_id)
-        write_version(offsets, f"{out_dir}/offsets", batch_id)
-        lag = consumer_lag(spark.read.parquet(f"{out_dir}/latest/v={batch_id}"),
-                           spark.read.parquet(f"{out_dir}/offsets/v={batch_id}"))
-        write_version(lag, f"{out_dir}/lag", batch_id)
-        batch.unpersist()
-    return sink
-
-
-def start_lag_monitor(spark: SparkSession, commits: DataFrame, topics: dict[str, DataFrame],
-                      out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``out_dir/lag`` current; ``topics`` maps topic names to their streams."""
-    writer = lag_events(commits, topics).writeStream.foreachBatch(_lag_sink(spark, out_dir))
-    return run_until_caught_up(writer, checkpoint, available_now)
-
-
-def current_lag(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, f"{out_dir}/lag", LAG_SCHEMA)
-
-
 PENDING_SCHEMA = T.StructType([T.StructField("run", T.StringType()),
                                T.StructField("line_no", T.LongType()),
                                T.StructField("line", T.StringType())])

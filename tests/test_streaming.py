@@ -8,8 +8,10 @@ delivers a record twice would.
 
 from __future__ import annotations
 
+from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from keyedflow.plans import word_count as wc
 from keyedflow.plans.client_logs import parse_client_logs
 from keyedflow.sources.tables import read_topic_table
 from keyedflow.sources.topics import RAW_TOPIC_SCHEMA, decode_topic, read_table_stream, read_topic_stream
-from keyedflow.streaming import ingest, inverted_index, link_streams, monitors, word_count
+from keyedflow.streaming import ingest, inverted_index, lag, link_streams, monitors, watchers, word_count
+from keyedflow.streaming.common import add_offsets
 
 from .helpers import assert_frames_equal
 
@@ -100,9 +103,7 @@ def test_snapshot_stream_resumes_and_state_reads(spark, data_dir, word_files, tm
 
 
 def test_index_stream_resumes(spark, data_dir, pair_files, tmp_path):
-    out, _ = run_in_two_goes(
-        spark, pair_files, tmp_path,
-        lambda s, o, c: inverted_index.start_index_stream(spark, s, o, c))
+    out, _ = run_in_two_goes(spark, pair_files, tmp_path, inverted_index.start_index_stream)
     recs = ii.org_pkc_records(read_topic_table(spark, str(data_dir / "sf0.001"), "org_pkc_topic"))
     assert_frames_equal(inverted_index.latest_lists(spark, str(out)), ii.inverted_index(recs))
 
@@ -142,17 +143,22 @@ def test_link_stream_is_subset_of_batch(spark, data_dir):
     assert streamed.exceptAll(batch).count() == 0
 
 
-def test_lag_monitor_equals_batch(spark, data_dir):
-    d = str(data_dir / "odd")
-    base = spark.conf.get("spark.checkpoint.dir")
-    commits = read_table_stream(spark, f"{d}/offset_commits.parquet", monitors.COMMIT_SCHEMA)
-    topics = {"text_lines_in": read_topic_stream(spark, f"{d}/word_topic.parquet"),
-              "org_pkc": read_topic_stream(spark, f"{d}/org_pkc_topic.parquet")}
-    monitors.start_lag_monitor(spark, commits, topics, f"{base}/lag", f"{base}/lag_ck")
+def test_lag_monitor_equals_batch(spark, data_dir, word_files, tmp_path):
+    """Records in three micro-batches with a restart, and commits that arrive latest first."""
+    d = str(data_dir / "sf0.001")
+    commits = spark.read.parquet(f"{d}/offset_commits.parquet")
+    half = commits.selectExpr("percentile(unix_millis(commit_ts), 0.5)").first()[0]
+    for upto, late in ((2, False), (PARTS, True)):
+        feed(word_files, tmp_path / "words", upto)
+        commits.where((F.unix_millis("commit_ts") < half) == late).coalesce(1) \
+            .write.mode("append").parquet(str(tmp_path / "commits"))
+        topics = {"text_lines_in": read_topic_stream(spark, str(tmp_path / "words"), max_files_per_trigger=1),
+                  "org_pkc": read_topic_stream(spark, f"{d}/org_pkc_topic.parquet")}
+        stream = read_table_stream(spark, str(tmp_path / "commits"), lag.COMMIT_SCHEMA)
+        lag.start_lag_monitor(stream, topics, str(tmp_path / "lag"), str(tmp_path / "ck"))
     raws = {"text_lines_in": read_topic_table(spark, d, "word_topic"),
             "org_pkc": read_topic_table(spark, d, "org_pkc_topic")}
-    batch = cg.consumer_lag(spark.read.parquet(f"{d}/offset_commits.parquet"), cg.topic_offsets(raws))
-    assert_frames_equal(monitors.current_lag(spark, f"{base}/lag"), batch)
+    assert_frames_equal(lag.current_lag(spark, str(tmp_path / "lag")), cg.consumer_lag(commits, cg.topic_offsets(raws)))
 
 
 def test_log_ingest_out_of_order_lines(spark, data_dir, tmp_path):
@@ -227,3 +233,61 @@ def test_ordered_ingest_keeps_one_mark_per_partition(spark, data_dir, word_files
     from keyedflow.streaming.tables import read_latest
     marks = read_latest(spark, str(tmp_path / "marks"), ingest.MARK_SCHEMA)
     assert marks.count() == batch.select("partition").distinct().count()
+
+
+def _by_partition(df):
+    parts = {}
+    for r in df.orderBy("partition", "offset").collect():
+        parts.setdefault(r["partition"], []).append(r)
+    return parts.items()
+
+
+def test_silent_feeds_equal_a_plain_search(spark, data_dir, word_files, tmp_path):
+    out, _ = run_in_two_goes(spark, word_files, tmp_path, watchers.start_silent_feeds)
+    raw = read_topic_table(spark, str(data_dir / "sf0.001"), "word_topic")
+    want = set()
+    for partition, rows in _by_partition(watchers.feed_records(raw)):
+        times = list(accumulate((r["ts_ms"] for r in rows), max))
+        for i, r in enumerate(rows):
+            until = next((k for k in range(i + 1, len(rows)) if rows[k]["feed"] == r["feed"]), len(rows) - 1)
+            late = next((t for t in times[i + 1:until + 1] if t >= times[i] + watchers.SILENCE_MS), None)
+            if r["feed"] is not None and late is not None:
+                want.add((partition, r["feed"], r["offset"], times[i], late))
+    got = spark.read.parquet(str(out)).select("partition", "feed", "last_offset", F.unix_millis("last_seen"),
+                                              F.unix_millis("raised_at")).collect()
+    assert want and sorted(map(tuple, got)) == sorted(want)
+
+
+def test_flapping_orgs_equal_a_plain_fold(spark, data_dir, pair_files, tmp_path):
+    out, _ = run_in_two_goes(spark, pair_files, tmp_path, watchers.start_flapping_orgs)
+    recs = ii.org_pkc_records(read_topic_table(spark, str(data_dir / "sf0.001"), "org_pkc_topic"))
+    want = {}
+    for partition, rows in _by_partition(recs):
+        for r in rows:
+            pkc, records, moves = want.get((partition, r["org"]), (r["pkc"], 0, 0))
+            want[partition, r["org"]] = (r["pkc"], records + 1, moves + (pkc != r["pkc"]))
+    got = {(r[0], r[1]): tuple(r[2:]) for r in watchers.current_moves(spark, str(out)).collect()}
+    assert got == want
+
+
+def test_delivered_ranges_hold_each_offset_once():
+    pick = np.random.default_rng(5)
+    first, last, seen = (), (), set()
+    for _ in range(60):
+        offsets = pick.integers(0, 300, 12)
+        new, first, last = add_offsets(first, last, offsets)
+        assert offsets[new].tolist() == [o for i, o in enumerate(offsets.tolist())
+                                         if o not in seen and o not in offsets[:i]]
+        seen |= set(offsets.tolist())
+        assert {o for a, b in zip(first, last, strict=True) for o in range(a, b + 1)} == seen
+        assert all(a > b + 1 for a, b in zip(first[1:], last[:-1], strict=True))
+
+
+def test_state_of_delivered_records_grows_with_gaps_only(spark, data_dir, word_files, tmp_path):
+    """After all micro-batches, the ranges are as many as the stretches of offsets in the topic."""
+    _, ck = run_in_two_goes(spark, word_files, tmp_path, ingest.start_topic_ingest)
+    state = (spark.read.format("statestore").option("stateVarName", "delivered").load(str(ck))
+             .select(F.sum(F.size("value.first"))).first()[0])
+    offsets = read_topic_table(spark, str(data_dir / "sf0.001"), "word_topic").select("partition", "offset").distinct()
+    follows = offsets.join(offsets.withColumn("offset", F.col("offset") + 1), ["partition", "offset"])
+    assert state == offsets.count() - follows.count()
