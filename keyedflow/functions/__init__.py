@@ -4,7 +4,6 @@ from keyedflow.functions.text import (
     append_if_absent,
     bytes_to_long,
     epoch_millis,
-    explode_tokens,
     from_millis,
     join_label,
     long_to_bytes,
@@ -16,7 +15,7 @@ from keyedflow.functions.text import (
 )
 
 __all__ = [
-    "append_if_absent", "bytes_to_long", "epoch_millis", "explode_tokens",
-    "from_millis", "join_label", "long_to_bytes", "render_list", "tokenize",
+    "append_if_absent", "bytes_to_long", "epoch_millis", "from_millis", "join_label",
+    "long_to_bytes", "render_list", "tokenize",
     "utf8_bytes", "utf8_text", "word_parts",
 ]

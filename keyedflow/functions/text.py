@@ -6,7 +6,7 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A token is a maximal run of ASCII letters, digits and underscore; everything
@@ -50,15 +50,6 @@ def tokenize(text: Column | str) -> Column:
     return F.filter(parts, lambda p, i: keep_part(p, i, parts))
 
 
-def explode_tokens(df: DataFrame, text: str, pos: str = "pos",
-                   token: str = "token") -> DataFrame:
-    """One row per token of ``text`` with its 0-based position; other columns kept."""
-    keep = [c for c in df.columns if c != text]
-    # Dropped parts are last or the only ones, so filtering first leaves positions as they are,
-    # and only the tokens, not the whole text, go with each row.
-    return df.select(*keep, F.posexplode(tokenize(text)).alias(pos, token))
-
-
 def render_list(arr: Column | str) -> Column:
     """Render a list as ``[a, b]``: unquoted, comma-space separated."""
     c = F.col(arr) if isinstance(arr, str) else arr

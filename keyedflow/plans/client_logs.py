@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from keyedflow.functions.text import epoch_millis, render_list
 from keyedflow.operators.scan import running_agg
 from keyedflow.session import job_dir, materialize
+from keyedflow.sources.log_files import read_log_lines
 from keyedflow.sources.tables import read_table
 
 LINES_TABLE = "client_log_lines"
@@ -358,10 +359,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LINES_TABLE)
 
 
-def parse_client_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the log lines; write records and malformed records to their own tables."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse the log lines; write records and malformed records to their own tables, and return the former."""
+    spark = lines.sparkSession
     base = job_dir(spark, "client_log_records")
-    parsed = parse_records(assemble_records(log_lines(_lines(spark, tables_dir))))
+    parsed = parse_records(assemble_records(log_lines(lines)))
     status = F.when(F.col("problem").isNull(), "ok").otherwise("malformed")
     parsed = parsed.withColumn("status", status)
     parsed.write.mode("overwrite").partitionBy("status").parquet(base)
@@ -369,6 +371,15 @@ def parse_client_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.where(F.col("status") == "ok").select(*RECORD_COLUMNS)
 
 
+def parse_client_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse_lines(_lines(spark, tables_dir))
+
+
+def parse_log_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse a folder of text files as the clients wrote them; a record's run is the path of its file."""
+    return parse_lines(read_log_lines(spark, folder))
+
+
 def partition_ownership_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_ownership(rebalance_events(records(_lines(spark, tables_dir))))
 

@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.text import (
     epoch_millis,
-    explode_tokens,
     from_millis,
     long_to_bytes,
+    tokenize,
     utf8_bytes,
     utf8_text,
 )
 from keyedflow.operators.aggregates import count_by_key, count_by_partition
 from keyedflow.operators.changelog import count_changelog
 from keyedflow.operators.event_time import mark_ticks, periodic_snapshots
+from keyedflow.operators.records import drop_negative_time, flat_map_values
 from keyedflow.operators.sketches import heavy_hitters
 from keyedflow.session import job_dir, materialize
 from keyedflow.sources.tables import read_topic_table
@@ -53,7 +54,7 @@ def text_records(raw: DataFrame, keep_null_values: bool = False) -> DataFrame:
     recs = recs.select("partition", "offset", "timestamp",
                        epoch_millis("timestamp").alias("ts_ms"),
                        utf8_text("value").alias("text"))
-    recs = recs.where(F.col("ts_ms") >= 0)
+    recs = drop_negative_time(recs)
     if not keep_null_values:
         recs = recs.where(F.col("text").isNotNull())
     return recs
@@ -61,7 +62,7 @@ def text_records(raw: DataFrame, keep_null_values: bool = False) -> DataFrame:
 
 def word_tokens(records: DataFrame) -> DataFrame:
     """One row per token: the record's columns, ``pos`` and ``token``."""
-    return explode_tokens(records, "text", pos="pos", token="token")
+    return flat_map_values(records, tokenize("text"), value="text").withColumnRenamed("text", "token")
 
 
 def tokenize_lines(records: DataFrame) -> DataFrame:

@@ -9,11 +9,13 @@ record twice; copies agree in every column, so one row per
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from keyedflow.functions.text import (
     bytes_to_long,
@@ -22,6 +24,7 @@ from keyedflow.functions.text import (
     utf8_bytes,
     utf8_text,
 )
+from keyedflow.operators.records import map_values, rekey
 from keyedflow.operators.scan import running_agg
 from keyedflow.streaming.tables import read_before, versions, write_version
 
@@ -96,6 +99,41 @@ def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str,
                                 "timestamp", F.col("timestampType").alias("timestamp_type"))
 
 
+def kafka_offsets(topic: str, partitions: int, positions: dict[int, int]) -> str:
+    """Start positions of a batch read: committed offsets, the earliest where there are none."""
+    return json.dumps({topic: {str(p): positions.get(p, -2) for p in range(partitions)}})
+
+
+def read_kafka_batch(spark: SparkSession, bootstrap: str, topic: str, partitions: int, commits: DataFrame,
+                     group_id: str, options: dict[str, str] | None = None) -> DataFrame:
+    """A live topic from a group's latest committed offsets to its current end.
+
+    ``commits`` is a commit log with ``group_id``, ``topic``, ``partition``,
+    ``committed_offset`` and ``commit_ts``; the driver reads one row of it for
+    each partition. Needs the Kafka connector on the classpath.
+    """
+    mine = commits.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
+    latest = mine.groupBy("partition").agg(
+        F.max(F.struct("commit_ts", "committed_offset"))["committed_offset"].alias("offset"))
+    return (spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("subscribe", topic)
+            .option("startingOffsets", kafka_offsets(topic, partitions, dict(latest.collect())))
+            .options(**(options or {})).load()
+            .select("key", "value", "topic", "partition", "offset", "timestamp",
+                    F.col("timestampType").alias("timestamp_type")))
+
+
+def kafka_stream_writer(records: DataFrame, bootstrap: str, topic: str, output_mode: str = "append",
+                        options: dict[str, str] | None = None) -> DataStreamWriter:
+    """A sink that sends ``key`` and ``value`` of a stream or changelog to a live topic.
+
+    Start it with ``keyedflow.streaming.common.run_until_caught_up``. After a
+    failure the last micro-batch may be sent twice. Needs the Kafka connector on
+    the classpath.
+    """
+    return (records.select("key", "value").writeStream.format("kafka").outputMode(output_mode)
+            .option("kafka.bootstrap.servers", bootstrap).option("topic", topic).options(**(options or {})))
+
+
 def write_kafka(records: DataFrame, bootstrap: str, topic: str, options: dict[str, str] | None = None) -> None:
     """Send ``key`` and ``value`` of each record to a live topic, in batch.
 
@@ -150,13 +188,13 @@ def encode_records(records: DataFrame, value_type: str = "string") -> DataFrame:
     Other columns are kept.
     """
     value = utf8_bytes("value") if value_type == "string" else long_to_bytes("value")
-    return records.withColumn("key", utf8_bytes("key")).withColumn("value", value)
+    return rekey(map_values(records, value), utf8_bytes("key"))
 
 
 def decode_records(raw: DataFrame, value_type: str = "string") -> DataFrame:
     """Wire-form records to typed ones: key as text, value as text or a long."""
     value = utf8_text("value") if value_type == "string" else bytes_to_long("value")
-    return raw.withColumn("key", utf8_text("key")).withColumn("value", value)
+    return rekey(map_values(raw, value), utf8_text("key"))
 
 
 def decode_topic(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.plans import client_logs as cl
+from keyedflow.sources.log_files import read_log_lines
 
 BASE = dt.datetime(2026, 3, 1, 12, 0, 0)
 PREFIX = "[Consumer clientId=c, groupId=g] "
@@ -188,3 +189,20 @@ def test_parse_real_tables(spark, data_dir):
     assert good.where(F.col("ts").isNull() | F.col("elapsed_ms").isNull()).count() == 0
     assert good.select("run", "line_no").distinct().count() == good.count()
     assert bad.join(good, ["run", "line_no"]).count() == 0
+
+
+def test_lines_are_numbered_across_splits_of_a_file(spark, tmp_path):
+    """A large file is read by many tasks; only line feeds end lines."""
+    lines = [f"line {i}\r" if i % 7 else "" for i in range(40_000)]
+    (tmp_path / "a.log").write_text("\n".join(lines) + "\nlast", newline="")
+    (tmp_path / "b.log").write_text("one\n\n", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        got = read_log_lines(spark, str(tmp_path)).collect()
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    a = {r["line_no"]: r["line"] for r in got if r["file_path"].endswith("a.log")}
+    assert a == dict(enumerate([*lines, "last"], 1))
+    assert sorted((r["line_no"], r["line"]) for r in got if r["file_path"].endswith("b.log")) == [(1, "one"), (2, "")]

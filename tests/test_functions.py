@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import (
+    append_if_absent,
     bytes_to_long,
-    explode_tokens,
     join_label,
     long_to_bytes,
     render_list,
     tokenize,
     utf8_text,
 )
+from keyedflow.plans.word_count import word_tokens
 
 TOKEN_CASES = [
     ("a_value", ["a_value"]),
@@ -55,9 +56,9 @@ def test_tokenize_golden_cases(spark):
         assert got[i] == tokens
 
 
-def test_explode_tokens_positions_and_null(spark):
+def test_token_positions_and_null(spark):
     df = spark.createDataFrame([(1, " lead x"), (2, None), (3, "!!!"), (4, "")], "id int, text string")
-    rows = sorted((r["id"], r["pos"], r["token"]) for r in explode_tokens(df, "text").collect())
+    rows = sorted((r["id"], r["pos"], r["token"]) for r in word_tokens(df).collect())
     assert rows == [(1, 0, ""), (1, 1, "lead"), (1, 2, "x"), (4, 0, "")]
 
 
@@ -95,3 +96,9 @@ def test_record_codec_round_trip(spark):
     text = spark.createDataFrame([("k", "caf\u00e9"), (None, None)], "key string, value string")
     assert sorted(map(tuple, decode_records(encode_records(text)).collect()), key=repr) == \
         sorted(map(tuple, text.collect()), key=repr)
+
+
+def test_append_if_absent_keeps_order(spark):
+    df = spark.createDataFrame([(["b", "a"], "a"), (["b", "a"], "c"), ([], "x")], "list array<string>, value string")
+    got = df.select(append_if_absent(F.col("list"), F.col("value"))).collect()
+    assert [r[0] for r in got] == [["b", "a"], ["b", "a", "c"], ["x"]]

@@ -144,6 +144,7 @@ def test_list_prefixes_in_small_chunks_match(spark, data_dir):
     from keyedflow.operators.changelog import list_changelog
     from keyedflow.sources.tables import read_topic_table
     recs = ii.org_pkc_records(read_topic_table(spark, str(data_dir / "sf0.001"), "org_pkc_topic"))
+    recs = recs.withColumn("_c", F.floor(F.col("ts_ms") / 1000))
     wide = list_changelog(recs, "pkc", "org", ii.ORDER, chunk="_c", emit="change", out="orgs")
     narrow = list_changelog(recs, "pkc", "org", ii.ORDER, chunk="_c", emit="change", out="orgs",
                             chunk_size=2)
@@ -152,6 +153,21 @@ def test_list_prefixes_in_small_chunks_match(spark, data_dir):
     assert longest > 0
 
 
+def test_orgs_of_a_hot_pkc_are_ranked_in_chunks(spark):
+    """One pkc with 20,000 orgs: ranked through 41 chunks of the order."""
+    from keyedflow.operators.changelog import list_prefixes
+    df = spark.range(20_000).selectExpr("'hot' AS pkc", "concat('o', id % 20000) AS org", "id * 7919 % 20011 AS seq",
+                                        "floor((id * 7919 % 20011) / 500) AS chunk")
+    log = list_prefixes(df, "pkc", "org", ["seq"], "chunk", out="orgs").select("seq", "size")
+    sizes = [r["size"] for r in log.orderBy("seq").collect()]
+    assert sizes == list(range(1, 20_001))
+
+
+def test_live_topic_start_positions():
+    from keyedflow.sources.topics import kafka_offsets
+    assert kafka_offsets("t", 3, {0: 5, 2: 0}) == '{"t": {"0": 5, "1": -2, "2": 0}}'
+
+
 def test_hot_key_is_split_and_counted_exactly(spark):
     from keyedflow.operators.changelog import count_changelog
     rng = random.Random(11)
