@@ -130,7 +130,7 @@ def test_topic_ingest_exactly_once(spark, data_dir, word_files, tmp_path):
     assert_frames_equal(spark.read.parquet(str(out)), batch)
 
 
-def test_link_stream_is_subset_of_batch(spark, data_dir):
+def test_link_stream_equals_batch(spark, data_dir):
     d = str(data_dir / "sf0.001")
     base = spark.conf.get("spark.checkpoint.dir")
     lkc = read_topic_stream(spark, f"{d}/env_lkc_topic.parquet")
@@ -139,8 +139,9 @@ def test_link_stream_is_subset_of_batch(spark, data_dir):
     streamed = spark.read.parquet(f"{base}/links")
     batch = ls.link_streams(ls.lkc_side(read_topic_table(spark, d, "env_lkc_topic")),
                             ls.org_side(read_topic_table(spark, d, "org_env_topic")))
+    # All input comes in one micro-batch, so nothing is late.
     assert streamed.count() > 0
-    assert streamed.exceptAll(batch).count() == 0
+    assert_frames_equal(streamed, batch)
 
 
 def test_lag_monitor_equals_batch(spark, data_dir, word_files, tmp_path):

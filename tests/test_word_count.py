@@ -111,6 +111,10 @@ def test_approx_top_words_error_bound(spark, data_dir):
     assert len(est) == min(100, len(exact))
     for word, e in est.items():
         assert exact[word] - bound <= e <= exact[word]
+    # Words that lead the 101st by more than the error can't be missed.
+    ranked = sorted(exact.values(), reverse=True)
+    limit = ranked[100] + bound if len(ranked) > 100 else 0
+    assert {w for w, c in exact.items() if c > limit} <= est.keys()
 
 
 def test_by_partition_sums_to_global(spark, data_dir):
