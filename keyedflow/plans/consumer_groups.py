@@ -1,4 +1,4 @@
-"""Consumer-group offsets: positions, lag, rewinds and resuming a read.
+"""Consumer-group offsets: positions, lag, delay, rewinds and resuming a read.
 
 The commit log has one row per offset commit of a group on a topic
 partition. Identical rows count once. A group's position on a partition is the
@@ -8,11 +8,14 @@ offset.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import epoch_millis, utf8_text
-from keyedflow.operators.event_time import OFFSET_CHUNK
+from keyedflow.operators.event_time import OFFSET_CHUNK, with_stream_time
+from keyedflow.operators.records import drop_negative_time
 from keyedflow.operators.scan import running_agg
 from keyedflow.session import job_dir, materialize
 from keyedflow.sources.tables import TOPIC_TABLES, read_table, read_topic_table
@@ -100,6 +103,46 @@ def consumer_lag(commits: DataFrame, offsets: DataFrame,
                     "records_behind"))
 
 
+def topic_times(raws: dict[str, DataFrame]) -> DataFrame:
+    """Distinct (topic, partition, offset, ts_ms) of the landed topics, negative times skipped."""
+    parts = [drop_negative_time(distinct_records(raw, ["partition", "offset", "timestamp"]).select(
+        F.lit(name).alias("topic"), "partition", "offset", epoch_millis("timestamp").alias("ts_ms")))
+        for name, raw in raws.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def consumer_delay(commits: DataFrame, records: DataFrame, offset_chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """At every commit, how long the group's next record had been waiting.
+
+    ``records`` comes from :func:`topic_times`. The next record is the first at or
+    above the committed offset. It arrived at its partition's stream time, so a
+    record sent late doesn't look old. Columns: those of a position, next_offset
+    (null at the end of the log) and delay_ms: 0 if the group had read everything
+    by then, null if the partition has no records.
+
+    Each committed offset is merged into its partition's log once and the log is
+    scanned from its end, in offset chunks.
+    """
+    positions = distinct_positions(commits)
+    arrived = with_stream_time(records, out="arrived_ms", inclusive=True, offset_chunk=offset_chunk).select(
+        "topic", "partition", "offset", F.lit(0).alias("_mark"), F.struct("offset", "arrived_ms").alias("_record"))
+    marks = positions.select("topic", "partition", F.col("committed_offset").alias("offset"),
+                             F.lit(1).alias("_mark")).distinct()
+    log = materialize(arrived.unionByName(marks, allowMissingColumns=True).withColumn(
+        "_chunk", -F.floor(F.col("offset") / F.lit(offset_chunk))))
+    # Descending offset; at equal offsets the record comes before the marker.
+    scanned = running_agg(log, by=["topic", "partition"], order=[F.desc("offset"), F.asc("_mark")],
+                          chunk="_chunk", value="_record", kind="min", out="_next")
+    following = scanned.where("_mark = 1").select(
+        "topic", "partition", F.col("offset").alias("committed_offset"), "_next")
+    filled = log.where("_mark = 0").select("topic", "partition", F.lit(True).alias("_filled")).distinct()
+    waited = F.greatest(epoch_millis("commit_ts") - F.col("_next.arrived_ms"), F.lit(0))
+    return (positions.join(following, ["topic", "partition", "committed_offset"])
+            .join(filled, ["topic", "partition"], "left")
+            .select(*POSITION_COLUMNS, F.col("_next.offset").alias("next_offset"),
+                    F.when(F.col("_filled"), F.coalesce(waited, F.lit(0))).cast("long").alias("delay_ms")))
+
+
 def commit_rewinds(commits: DataFrame, chunk_ms: int = COMMIT_CHUNK_MS) -> DataFrame:
     """Commits that move a group's position backwards on a partition.
 
@@ -186,6 +229,12 @@ def consumer_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumer_lag(_commits(spark, tables_dir), topic_offsets(raws))
 
 
+def consumer_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raws = {TOPIC_TABLES[name]: read_topic_table(spark, tables_dir, name)
+            for name in ("word_topic", "org_pkc_topic")}
+    return consumer_delay(_commits(spark, tables_dir), topic_times(raws))
+
+
 def commit_progress_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commit_progress_per_minute(_commits(spark, tables_dir))
 

@@ -8,6 +8,7 @@ split into tokens (see :mod:`keyedflow.functions.text`). From the tokens:
 * per-partition snapshots dumped whenever the partition's stream time enters
   a new interval;
 * the top words, exact and estimated in bounded memory;
+* the keywords of each feed: words frequent in it and rare in the others;
 * the counts in wire form (UTF-8 key, 8-byte big-endian value).
 
 Records are distinct (partition, offset) rows; records with a null value or a
@@ -34,7 +35,7 @@ from keyedflow.operators.records import drop_negative_time, flat_map_values
 from keyedflow.operators.sketches import heavy_hitters
 from keyedflow.session import job_dir, materialize
 from keyedflow.sources.tables import read_topic_table
-from keyedflow.sources.topics import distinct_records
+from keyedflow.sources.topics import decoded, distinct_records
 
 TEXT_TOPIC = "word_topic"
 
@@ -146,6 +147,26 @@ def approx_top_words(records: DataFrame, n: int = 100, capacity: int = 1000) ->
             .select(F.col("token").alias("word"), "est_count"))
 
 
+def feed_keywords(raw: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words that best tell each feed (record key) from the others.
+
+    A word scores its count in the feed times ln(feeds with words / feeds with this
+    word), rounded to 6 decimals; ties go to the smaller word. Words that every
+    feed uses score 0 and are left out. Columns: feed, rank, word, count, feeds, score.
+    """
+    texts = (decoded(raw, keep_negative=False).where(F.col("key").isNotNull())
+             .select(F.col("key").alias("feed"), F.col("value").alias("text")))
+    counts = materialize(word_tokens(texts).where(F.col("token") != "")
+                         .groupBy("feed", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("feeds"))
+    all_feeds = counts.select(F.count_distinct("feed")).scalar()
+    scored = counts.join(spread, "word").withColumn(
+        "score", F.round(F.col("count") * F.ln(all_feeds / F.col("feeds")), 6)).where(F.col("score") > 0)
+    best = Window.partitionBy("feed").orderBy(F.desc("score"), F.asc("word"))
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("feed", "rank", "word", "count", "feeds", "score"))
+
+
 def encode_counts(counts: DataFrame) -> DataFrame:
     """key (the word's UTF-8 bytes), value (the count as 8 big-endian bytes)."""
     return counts.select(utf8_bytes("word").alias("key"), long_to_bytes("count").alias("value"))
@@ -190,6 +211,10 @@ def approx_top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_words(_text(spark, tables_dir))
 
 
+def feed_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_keywords(read_topic_table(spark, tables_dir, TEXT_TOPIC))
+
+
 def word_count_encoded_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the word counts to an output topic in wire form and read it back."""
     encoded = encode_counts(word_count(_text(spark, tables_dir)))
