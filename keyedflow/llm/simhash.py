@@ -5,9 +5,10 @@ a binary trie, which is joined with itself: pairs of nodes go down together, add
 up the bits in which their paths differ and stop once those exceed the budget.
 The top of the trie is cut into node pairs that Spark deals to tasks.
 
-One half of two linked fingerprints differs in at most half the bits, so the
-trie is built twice, once from each half on, with half the budget for the first
-32 levels. That keeps far fewer node pairs alive than one trie would.
+One third of two linked fingerprints differs in at most a third of the bits, so
+the trie is built three times, once from each third on, with a third of the budget
+for the first 21 levels. With 4 bits that leaves one differing bit at the top, so a
+fingerprint goes to few node pairs: three for each level above them, and three more.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from keyedflow.llm.components import connected_components
 _SEED = 42
 _LEAF_PAIRS = 64  # node pairs with at most so many fingerprint pairs are compared outright
 _AT_ONCE = 2_000_000
+_THIRD = 21  # bits
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
@@ -48,22 +50,23 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * votes > n).tobytes(), "big")
 
 
-def _half_swapped(values: np.ndarray) -> np.ndarray:
-    return values << np.uint64(32) | values >> np.uint64(32)
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    """The values with their first ``bits`` moved to the end."""
+    return values << np.uint64(bits % 64) | values >> np.uint64(-bits % 64)
 
 
 def linked_pairs(left: np.ndarray, right: np.ndarray, depth: int, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of pairs from two sorted arrays within ``max_bits``, in batches.
 
     Each array holds the fingerprints below one trie node at ``depth``. Of the
-    first 32 bits at most half of ``max_bits`` may differ.
+    first 21 bits at most a third of ``max_bits`` may differ.
     """
     if not len(left) or not len(right):
         return
     first = int(left[0] ^ right[0]) >> (64 - depth) if depth else 0
     nodes = np.array([[0], [len(left)], [0], [len(right)], [first.bit_count()]])
     for level in range(depth, 65):
-        budget = max_bits // 2 if level <= 32 else max_bits
+        budget = max_bits // 3 if level <= _THIRD else max_bits
         nodes = nodes[:, nodes[4] <= budget]
         size = (nodes[1] - nodes[0]) * (nodes[3] - nodes[2])
         leaf = size <= _LEAF_PAIRS if level < 64 else size >= 0
@@ -126,7 +129,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     Each task returns a spanning forest of the links it finds, never all pairs.
     ``fp`` must be distinct.
     """
-    depth, spread = _prefix_bits(prints.count()), max_bits // 2
+    depth, spread = _prefix_bits(prints.count()), max_bits // 3
     masks = np.array([sum(1 << b for b in bits) for k in range(min(spread, depth) + 1)
                       for bits in combinations(range(depth), k)], dtype=np.int64)
 
@@ -135,11 +138,12 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
             step = max(1, _AT_ONCE // len(masks))
             for batch in (whole.slice(i, step) for i in range(0, whole.num_rows, step)):
                 values = batch.column(0).to_numpy().view(np.uint64)
-                for turn, own in enumerate((values, _half_swapped(values))):
+                for turn in range(3):
+                    own = _rotated(values, turn * _THIRD)
                     node = (own >> np.uint64(64 - depth)).astype(np.int64) if depth else np.zeros(len(own), np.int64)
                     other = (node[:, None] ^ masks).ravel()
                     node = np.repeat(node, len(masks))
-                    pair = np.minimum(node, other) << 21 | np.maximum(node, other) << 1 | turn
+                    pair = np.minimum(node, other) << 22 | np.maximum(node, other) << 2 | turn
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(pair), pa.array(np.repeat(own, len(masks)).view(np.int64))], names=["pair", "fp"])
 
@@ -147,15 +151,14 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         pair = table.column("pair")[0].as_py()
         values = np.unique(table.column("fp").to_numpy().view(np.uint64))
         node = (values >> np.uint64(64 - depth)).astype(np.int64) if depth else np.zeros(len(values), np.int64)
-        low, high = pair >> 21, pair >> 1 & (1 << 20) - 1
+        low, high = pair >> 22, pair >> 2 & (1 << 20) - 1
         at = [np.searchsorted(node, [n, n + 1]) for n in (low, high)]
         (a0, a1), (b0, b1) = at
         root = np.arange(len(values))
         for x, y in linked_pairs(values[a0:a1], values[b0:b1], depth, max_bits):
             root = _join_roots(root, x + a0, y + b0)
         found = np.flatnonzero(root != np.arange(len(values)))
-        if pair & 1:
-            values = _half_swapped(values)
+        values = _rotated(values, -(pair & 3) * _THIRD)
         return pa.table({"a": values[found].view(np.int64), "b": values[root[found]].view(np.int64)})
 
     ship_library(prints.sparkSession)

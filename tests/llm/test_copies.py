@@ -7,8 +7,10 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
+from keyedflow.llm import simhash
 from keyedflow.llm.components import connected_components
 from keyedflow.llm.exact_dedup import find_exact_copies
 from keyedflow.llm.line_dedup import line_chunks, remove_repeated_chunks
@@ -55,7 +57,9 @@ def _groups(pairs, nodes):
     return {n: find(n) for n in nodes}
 
 
-def test_trie_join_links_what_brute_force_links(spark):
+@pytest.mark.parametrize("dealt_levels", [0, 9])
+def test_trie_join_links_what_brute_force_links(spark, monkeypatch, dealt_levels):
+    monkeypatch.setattr(simhash, "_prefix_bits", lambda n: dealt_levels)
     random.seed(3)
     prints = {random.getrandbits(64) for _ in range(3000)}
     for base in list(prints)[:300]:  # neighbours at 1 to 6 bits, in chains
