@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Row
 
+from keyedflow.operators.changelog import count_changelog
 from keyedflow.streaming import inverted_index
 
 
@@ -43,3 +44,10 @@ def test_changes_stream_holds_one_list_for_all_new_orgs():
     found, = processor.handleInputRows(("p",), records(("c", 4), ("a", 2), ("b\u00e9", 3), ("c", 5)), None)
     assert [(org, at, found["list"][:end].decode()) for org, at, end in
             zip(found["org"], found["at"], found["end"], strict=True)] == [("b\u00e9", 3, "[a, b\u00e9"), ("c", 4, "[a, b\u00e9, c")]
+
+
+def test_running_count_sends_no_chunk_totals_to_every_task(spark):
+    df = spark.createDataFrame([("p", "a", 1, 0), (None, "b", 2, 0), (None, "a", 3, 1)], PAIRS)
+    log = count_changelog(df, "pkc", ["seq"], "chunk")
+    assert "Broadcast" not in plan_of(log)
+    assert [r["count"] for r in log.orderBy("seq").collect()] == [1, 1, 2]
