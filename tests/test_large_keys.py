@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Row
 
-from keyedflow.operators.changelog import count_changelog
+from keyedflow.operators.changelog import count_changelog, list_changelog
 from keyedflow.streaming import inverted_index
 
 
@@ -46,6 +46,14 @@ def test_changes_stream_holds_one_list_for_all_new_orgs():
             zip(found["org"], found["at"], found["end"], strict=True)] == [("b\u00e9", 3, "[a, b\u00e9"), ("c", 4, "[a, b\u00e9, c")]
 
 
+def test_update_lists_are_cut_after_the_last_join(spark):
+    df = spark.createDataFrame([("p", "a", 1, 0), ("p", "b", 2, 0), ("p", "a", 3, 1)], PAIRS)
+    log = list_changelog(df, "pkc", "org", ["seq"], "chunk", emit="update", out="orgs")
+    plan = plan_of(log)
+    assert 0 <= plan.find(" AS orgs") < plan.find("Join")
+    assert [r["orgs"] for r in log.orderBy("seq").collect()] == ["[a]", "[a, b]", "[a, b]"]
+
+
 def test_running_count_sends_no_chunk_totals_to_every_task(spark):
     df = spark.createDataFrame([("p", "a", 1, 0), (None, "b", 2, 0), (None, "a", 3, 1)], PAIRS)
     log = count_changelog(df, "pkc", ["seq"], "chunk")
