@@ -46,7 +46,9 @@ def interval_join(left: DataFrame, right: DataFrame, within_ms: int,
     else:
         rb = rb.withColumnRenamed(right_key, "_rkey")
         cond = (lb[left_key] == rb["_rkey"]) & (lb["_bucket"] == rb["_bucket"])
-    joined = lb.join(rb, cond).where(
+    # Landed topics are compressed well, so Spark takes a side for smaller than it is. Neither
+    # side is sent to every task.
+    joined = lb.join(rb.hint("merge"), cond).where(
         F.abs(lb[left_ts] - rb[right_ts]) <= w)
     out = joined.drop(lb["_bucket"]).drop(rb["_bucket"])
     if right_key == left_key:

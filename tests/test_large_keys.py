@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Row
 
 from keyedflow.operators.changelog import count_changelog, list_changelog
+from keyedflow.operators.joins import interval_join
 from keyedflow.streaming import inverted_index
 
 
@@ -54,6 +55,11 @@ def test_update_lists_are_cut_after_the_last_join(spark):
     assert [r["orgs"] for r in log.orderBy("seq").collect()] == ["[a]", "[a, b]", "[a, b]"]
 
 
+def test_interval_join_sends_no_side_to_every_task(spark):
+    left = spark.createDataFrame([("e", 1)], "key string, ts_ms long")
+    assert "Broadcast" not in plan_of(interval_join(left, left.withColumnRenamed("ts_ms", "at"), 5, right_ts="at"))
+
+
 def test_running_count_sends_no_chunk_totals_to_every_task(spark):
     df = spark.createDataFrame([("p", "a", 1, 0), (None, "b", 2, 0), (None, "a", 3, 1)], PAIRS)
     log = count_changelog(df, "pkc", ["seq"], "chunk")
