@@ -37,8 +37,13 @@ def link_stream(lkc_stream: DataFrame, org_stream: DataFrame,
         utf8_text("value").alias("org_env"), utf8_text("key").alias("org"),
         F.col("partition").alias("org_partition"), F.col("offset").alias("org_offset"),
         F.col("timestamp").alias("org_ts"))
+    # Records are kept by env and time bucket, so a new one meets only those near it, not all of a busy env.
+    lkc_ms, width = F.unix_millis("lkc_ts"), F.lit(within_ms)
+    lkc = lkc.withColumn("_near", F.explode(F.sequence(
+        F.floor((lkc_ms - width) / width), F.floor((lkc_ms + width) / width))))
+    org = org.withColumn("_bucket", F.floor(F.unix_millis("org_ts") / width))
     window = F.expr(f"INTERVAL {within_ms} MILLISECONDS")
-    cond = ((F.col("env") == F.col("org_env"))
+    cond = ((F.col("env") == F.col("org_env")) & (F.col("_near") == F.col("_bucket"))
             & (F.col("org_ts") >= F.col("lkc_ts") - window)
             & (F.col("org_ts") <= F.col("lkc_ts") + window))
     pairs = lkc.join(org, cond)

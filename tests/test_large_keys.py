@@ -6,7 +6,10 @@ from pyspark.sql import Row
 
 from keyedflow.operators.changelog import count_changelog, list_changelog
 from keyedflow.operators.joins import interval_join
+from keyedflow.sources.tables import table_path
+from keyedflow.sources.topics import read_topic_stream
 from keyedflow.streaming import inverted_index
+from keyedflow.streaming.link_streams import link_stream
 
 
 def plan_of(df) -> str:
@@ -65,3 +68,10 @@ def test_running_count_sends_no_chunk_totals_to_every_task(spark):
     log = count_changelog(df, "pkc", ["seq"], "chunk")
     assert "Broadcast" not in plan_of(log)
     assert [r["count"] for r in log.orderBy("seq").collect()] == [1, 1, 2]
+
+
+def test_link_stream_meets_only_records_of_near_times(spark, data_dir):
+    sides = [read_topic_stream(spark, table_path(str(data_dir / "sf0.001"), name))
+             for name in ("env_lkc_topic", "org_env_topic")]
+    condition = link_stream(*sides)._jdf.queryExecution().analyzed().toString()
+    assert "_near" in condition and "_bucket" in condition
