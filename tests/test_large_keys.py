@@ -75,3 +75,10 @@ def test_link_stream_meets_only_records_of_near_times(spark, data_dir):
              for name in ("env_lkc_topic", "org_env_topic")]
     condition = link_stream(*sides)._jdf.queryExecution().analyzed().toString()
     assert "_near" in condition and "_bucket" in condition
+
+
+def test_change_lists_are_not_collected_row_by_row(spark):
+    df = spark.createDataFrame([("p", "a\u00e9", 1, 0), ("p", "b", 2, 0), ("p", "a\u00e9", 3, 1), ("p", "", 4, 1)], PAIRS)
+    log = list_changelog(df, "pkc", "org", ["seq"], "chunk", emit="change", out="orgs", chunk_size=3)
+    assert "Window [collect_list" not in plan_of(log)
+    assert [r["orgs"] for r in log.orderBy("seq").collect()] == ["[a\u00e9]", "[a\u00e9, b]", "[a\u00e9, b, ]"]
