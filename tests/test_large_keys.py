@@ -6,6 +6,7 @@ from pyspark.sql import Row
 
 from keyedflow.operators.changelog import count_changelog, list_changelog
 from keyedflow.operators.joins import interval_join
+from keyedflow.plans import user_code
 from keyedflow.sources.tables import table_path
 from keyedflow.sources.topics import read_topic_stream
 from keyedflow.streaming import inverted_index
@@ -82,3 +83,19 @@ def test_change_lists_are_not_collected_row_by_row(spark):
     log = list_changelog(df, "pkc", "org", ["seq"], "chunk", emit="change", out="orgs", chunk_size=3)
     assert "Window [collect_list" not in plan_of(log)
     assert [r["orgs"] for r in log.orderBy("seq").collect()] == ["[a\u00e9]", "[a\u00e9, b]", "[a\u00e9, b, ]"]
+
+
+def test_fold_finds_a_known_org_at_once():
+    class Org(str):
+        compared = 0
+        __hash__ = str.__hash__
+
+        def __eq__(self, other):
+            Org.compared += 1
+            return str.__eq__(self, other)
+
+    acc = user_code.first_seen_init()
+    for n in [*range(1000), *range(1000)]:
+        acc = user_code.first_seen_step(acc, {"org": Org(n)})
+    assert Org.compared < 5000
+    assert user_code.first_seen_finish("p", acc)["orgs"].startswith("[0, 1, 2, ")
