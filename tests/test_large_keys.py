@@ -78,6 +78,17 @@ def test_link_stream_meets_only_records_of_near_times(spark, data_dir):
     assert "_near" in condition and "_bucket" in condition
 
 
+def test_snapshots_of_many_ticks_leave_as_one_record():
+    processor = user_code.WordCountProcessor()
+    processor.init(0, {})
+    for tick in range(100):
+        assert not list(processor.process({"tokens": "a b a" if tick == 40 else "b"}))
+        assert not list(processor.on_stream_time(1000 * tick))
+    dump, = processor.flush()
+    assert len(dump["tick_ms"]) == 100 and len(dump["word"]) == 101
+    assert ("a", 2, 41, 60) in zip(dump["word"], dump["count"], dump["first"], dump["ticks"], strict=True)
+
+
 def test_change_lists_are_not_collected_row_by_row(spark):
     df = spark.createDataFrame([("p", "a\u00e9", 1, 0), ("p", "b", 2, 0), ("p", "a\u00e9", 3, 1), ("p", "", 4, 1)], PAIRS)
     log = list_changelog(df, "pkc", "org", ["seq"], "chunk", emit="change", out="orgs", chunk_size=3)
