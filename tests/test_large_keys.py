@@ -96,6 +96,11 @@ def test_change_lists_are_not_collected_row_by_row(spark):
     assert [r["orgs"] for r in log.orderBy("seq").collect()] == ["[a\u00e9]", "[a\u00e9, b]", "[a\u00e9, b, ]"]
 
 
+def test_tokens_of_a_record_travel_as_one_text(spark):
+    texts = spark.createDataFrame([("B a, b",), ("",), ("...",), (None,)], "text string")
+    assert [r[0] for r in texts.select(user_code.joined_tokens("text")).collect()] == ["b a b", "", None, None]
+
+
 def test_fold_finds_a_known_org_at_once():
     class Org(str):
         compared = 0
