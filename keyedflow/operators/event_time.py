@@ -20,6 +20,9 @@ from keyedflow.operators.scan import running_agg
 # Offsets per chunk when a partition's running values are computed in parallel.
 OFFSET_CHUNK = 1 << 20
 
+# Ticks that snapshots are joined with at once.
+TICK_BLOCK = 256
+
 
 def with_stream_time(df: DataFrame, by: Sequence[str] = ("topic", "partition"),
                      order: Sequence[str] = ("offset",), ts_ms: str = "ts_ms",
@@ -103,7 +106,13 @@ def periodic_snapshots(marked: DataFrame, items: DataFrame, by: Sequence[str] =
                                                                Window.currentRow)))
                .withColumn("_until", F.coalesce(F.lead("snapshot_no").over(w) - 1,
                                                 F.col("_last_tick"))))
-    spread = running.select(*by, item, out,
-                            F.explode(F.sequence("snapshot_no", "_until")).alias("tick_no"))
-    return spread.join(ticks, [*by, "tick_no"]).select(*by, "tick_ts", item,
-                                                         F.col(out).cast("long").alias(out))
+    # Most items keep their count over many ticks, so the join is with blocks of ticks, not with single ones.
+    size = F.lit(TICK_BLOCK)
+    blocks = ticks.groupBy(*by, F.floor((F.col("tick_no") - 1) / size).alias("_block")).agg(
+        F.array_sort(F.collect_list(F.struct("tick_no", "tick_ts")))["tick_ts"].alias("_times"))
+    stood = running.select(*by, item, F.col(out).cast("long").alias(out), "snapshot_no", "_until", F.explode(F.sequence(
+        F.floor((F.col("snapshot_no") - 1) / size), F.floor((F.col("_until") - 1) / size))).alias("_block"))
+    first = F.greatest(F.col("snapshot_no") - F.col("_block") * size, F.lit(1))
+    last = F.least(F.col("_until") - F.col("_block") * size, size)
+    times = F.slice("_times", first.cast("int"), (last - first + 1).cast("int"))
+    return stood.join(blocks, [*by, "_block"]).select(*by, F.explode(times).alias("tick_ts"), item, out)

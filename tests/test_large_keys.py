@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from keyedflow.operators import event_time
 from keyedflow.operators.changelog import count_changelog, list_changelog
 from keyedflow.operators.joins import interval_join
 from keyedflow.plans import user_code
@@ -101,6 +103,15 @@ def test_tokens_of_a_record_travel_as_one_text(spark):
     assert [r[0] for r in texts.select(user_code.joined_tokens("text")).collect()] == ["b a b", "", None, None]
 
 
+def test_snapshots_over_several_blocks_of_ticks(spark, monkeypatch):
+    monkeypatch.setattr(event_time, "TICK_BLOCK", 2)
+    rows = spark.createDataFrame([(0, n, 1000 * n) for n in range(7)], "partition int, offset long, ts_ms long")
+    marked = event_time.mark_ticks(rows, 1000)
+    words = marked.where("offset in (1, 4)").select("partition", "snapshot_no", F.lit("a").alias("token"))
+    got = event_time.periodic_snapshots(marked, words).select(F.unix_millis("tick_ts"), "count").collect()
+    assert sorted(map(tuple, got)) == [(1000, 1), (2000, 1), (3000, 1), (4000, 2), (5000, 2), (6000, 2)]
+
+
 def test_fold_finds_a_known_org_at_once():
     class Org(str):
         compared = 0
