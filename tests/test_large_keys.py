@@ -112,6 +112,14 @@ def test_snapshots_over_several_blocks_of_ticks(spark, monkeypatch):
     assert sorted(map(tuple, got)) == [(1000, 1), (2000, 1), (3000, 1), (4000, 2), (5000, 2), (6000, 2)]
 
 
+def test_stateful_processor_dumps_go_to_more_tasks_than_partitions(spark):
+    texts = spark.createDataFrame([(0, n, 1000 * n, "a") for n in range(3)],
+                                  "partition int, offset long, ts_ms long, text string")
+    dumps = user_code.user_stateful_processor(texts)
+    assert "RoundRobinPartitioning" in plan_of(dumps)
+    assert sorted(r["count"] for r in dumps.collect()) == [1, 2, 3]
+
+
 def test_fold_finds_a_known_org_at_once():
     class Org(str):
         compared = 0
