@@ -24,7 +24,7 @@ from keyedflow.sources.tables import read_topic_table
 from keyedflow.sources.topics import decoded
 
 # Records and stays per chunk when one org's history is read in parallel.
-HISTORY_CHUNK_MS = 60 * 60 * 1000
+HISTORY_CHUNK_MS = 24 * 60 * 60 * 1000
 STAY_CHUNK = 1 << 16
 
 DAY_MS = 24 * 60 * 60 * 1000
@@ -56,7 +56,8 @@ def org_pkc_history(raw: DataFrame) -> DataFrame:
     """
     recs = _keyed(raw).select(F.col("key").alias("org"), F.col("value").alias("pkc"), *ORDER,
                               F.floor(F.col("ts_ms") / F.lit(HISTORY_CHUNK_MS)).alias("_chunk"))
-    before = previous_row(recs, by=["org"], order=ORDER, chunk="_chunk", cols=["pkc"], out="_before")
+    before = previous_row(recs, by=["org"], order=ORDER, chunk="_chunk", cols=["pkc"], out="_before",
+                          keep_part=True)
     moved = F.col("_before").isNull() | ~F.col("pkc").eqNullSafe(F.col("_before.pkc"))
     numbered = running_agg(before.withColumn("_moved", moved.cast("int")), by=["org"], order=ORDER,
                            chunk="_chunk", value="_moved", kind="sum", out="_stay")

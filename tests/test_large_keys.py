@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyedflow.operators import event_time
 from keyedflow.operators.changelog import count_changelog, list_changelog
 from keyedflow.operators.joins import interval_join
+from keyedflow.operators.scan import previous_row, running_agg
 from keyedflow.plans import user_code
 from keyedflow.sources.tables import table_path
 from keyedflow.sources.topics import read_topic_stream
@@ -134,3 +135,13 @@ def test_fold_finds_a_known_org_at_once():
         acc = user_code.first_seen_step(acc, {"org": Org(n)})
     assert Org.compared < 5000
     assert user_code.first_seen_finish("p", acc)["orgs"].startswith("[0, 1, 2, ")
+
+
+def test_second_scan_by_the_same_keys_needs_no_shuffle_of_the_rows(spark):
+    df = spark.createDataFrame([("p", "a", 1, 0), ("p", "b", 2, 0), ("p", "a", 3, 1)], PAIRS)
+
+    def shuffles(keep_part):
+        before = previous_row(df, ["pkc"], ["seq"], "chunk", ["org"], "before", keep_part=keep_part)
+        return plan_of(running_agg(before, ["pkc"], ["seq"], "chunk", "seq", "sum", "total")).count("Exchange hash")
+
+    assert shuffles(True) < shuffles(False)
