@@ -10,6 +10,7 @@ from keyedflow.operators.changelog import count_changelog, list_changelog
 from keyedflow.operators.joins import interval_join
 from keyedflow.operators.scan import previous_row, running_agg
 from keyedflow.plans import user_code
+from keyedflow.plans.link_streams import link_streams
 from keyedflow.sources.tables import table_path
 from keyedflow.sources.topics import read_topic_stream
 from keyedflow.streaming import inverted_index
@@ -145,3 +146,10 @@ def test_second_scan_by_the_same_keys_needs_no_shuffle_of_the_rows(spark):
         return plan_of(running_agg(before, ["pkc"], ["seq"], "chunk", "seq", "sum", "total")).count("Exchange hash")
 
     assert shuffles(True) < shuffles(False)
+
+
+def test_link_streams_sends_no_topic_to_every_task(spark):
+    lkcs = spark.createDataFrame([("e", "l", 0, 1, 5)], "env string, lkc string, lkc_partition int, lkc_offset long, lkc_ts_ms long")
+    orgs = spark.createDataFrame([("e", "o", 0, 1, 7)], "org_env string, org string, org_partition int, org_offset long, org_ts_ms long")
+    links = link_streams(lkcs, orgs)
+    assert "Broadcast" not in plan_of(links) and [r["value"] for r in links.collect()] == ["l: o"]
