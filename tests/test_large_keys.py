@@ -153,3 +153,13 @@ def test_link_streams_sends_no_topic_to_every_task(spark):
     orgs = spark.createDataFrame([("e", "o", 0, 1, 7)], "org_env string, org string, org_partition int, org_offset long, org_ts_ms long")
     links = link_streams(lkcs, orgs)
     assert "Broadcast" not in plan_of(links) and [r["value"] for r in links.collect()] == ["l: o"]
+
+
+def test_index_stream_calls_its_state_once_for_all_orgs():
+    processor, state = inverted_index._FirstRecords(), ListHandle()
+    processor.init(state)
+    first, = processor.handleInputRows(("p",), records(*[(f"o{n}", n) for n in range(10, 90)]), None)
+    assert first["orgs"].startswith("[o10, o11, ") and state.calls == 2
+    later, = processor.handleInputRows(("p",), records(("o50", 1), ("o10", 95)), None)
+    assert later["orgs"].startswith("[o50, o10, o11, ") and len(state.entries) == 81
+    assert not list(processor.handleInputRows(("p",), records(("o50", 2)), None))
