@@ -1,7 +1,8 @@
 """Bounded-memory summaries: distinct counts and heavy hitters.
 
-``approx_distinct_by_key`` uses Spark's HyperLogLog++ aggregate, which merges
-partial sketches and so never shuffles the distinct values themselves.
+``approx_distinct_by_key`` uses Spark's HyperLogLog sketches, which are merged
+and so never shuffle the distinct values themselves. A sketch of few values is
+small, so a task can hold those of very many keys.
 
 ``heavy_hitters`` keeps a Misra-Gries summary of ``capacity`` counters per
 task, built from vectorized batch counts, and merges the summaries in one
@@ -13,6 +14,7 @@ bounds the error by 0.1% of N.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log2
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,7 +27,11 @@ from keyedflow.session import ship_library
 def approx_distinct_by_key(df: DataFrame, key: str, value: str, out: str,
                            rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct ``value`` per ``key`` (relative std. error ``rsd``)."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("long").alias(out))
+    # The error is 1.04 / sqrt(2 ** bits). Values are hashed first, as a sketch passes over empty texts.
+    bits = min(21, max(4, ceil(2 * log2(1.04 / rsd))))
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(bits)))
+    return df.groupBy(key).agg(F.coalesce(estimate, F.lit(0)).cast("long").alias(out))
 
 
 def _reduce(counts: pd.Series, capacity: int) -> pd.Series:

@@ -9,6 +9,7 @@ from keyedflow.operators import event_time
 from keyedflow.operators.changelog import count_changelog, list_changelog
 from keyedflow.operators.joins import interval_join
 from keyedflow.operators.scan import previous_row, running_agg
+from keyedflow.operators.sketches import approx_distinct_by_key
 from keyedflow.plans import user_code
 from keyedflow.plans.link_streams import link_streams
 from keyedflow.sources.tables import table_path
@@ -163,3 +164,9 @@ def test_index_stream_calls_its_state_once_for_all_orgs():
     later, = processor.handleInputRows(("p",), records(("o50", 1), ("o10", 95)), None)
     assert later["orgs"].startswith("[o50, o10, o11, ") and len(state.entries) == 81
     assert not list(processor.handleInputRows(("p",), records(("o50", 2)), None))
+
+
+def test_sketches_of_few_values_are_small_and_count_empty_text(spark):
+    df = spark.createDataFrame([("p", "", 1, 0), ("p", "b", 2, 0), ("q", None, 3, 1)], PAIRS)
+    found = approx_distinct_by_key(df, "pkc", "org", "n")
+    assert "hll_sketch_agg" in plan_of(found).lower() and dict(found.collect()) == {"p": 2, "q": 0}
