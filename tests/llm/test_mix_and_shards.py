@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keyedflow.llm import mixing
 from keyedflow.llm.mixing import CIRCLE, GOLDEN, mix_sources, slot_counts, target_sizes, word_count
 from keyedflow.llm.sharding import lookup_table, place_on_shards
 
@@ -65,6 +66,23 @@ def test_mix_equals_a_plain_schedule_however_the_input_is_split(spark, tmp_path)
         assert {r["doc_id"]: r["taken"] for r in got} == taken
 
 
+def test_documents_stand_in_the_schedule_where_their_source_has_its_slots(spark, monkeypatch):
+    """Each source's slots, listed one by one, take the words of its shuffled documents in turn."""
+    monkeypatch.setattr(mixing, "BLOCK", 1 << 9)
+    rows = [(i, i * 7 % 31, "abc"[min(2, i % 5)]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, words long, source string")
+    got = mix_sources(docs, F.col("words"), keep=["source"], shuffle_by=()).collect()
+    order = {r[0]: r[1] for r in docs.select("doc_id", F.xxhash64(F.lit(7), "doc_id")).collect()}
+    targets = [next(r["target"] for r in got if r["source"] == s) for s in "abc"]
+    ends = np.cumsum(targets) / sum(targets)
+    slots = np.array([np.searchsorted(ends, i * GOLDEN % CIRCLE / CIRCLE, "right") for i in range(round(sum(targets)))])
+    for no, name in enumerate("abc"):
+        own, begin = np.flatnonzero(slots == no), 0
+        for r in sorted((r for r in got if r["source"] == name), key=lambda r: order[r["doc_id"]]):
+            assert r["first_slot"] == (own[begin] if r["taken"] else None)
+            begin += r["size"]
+
+
 def test_mix_of_odd_rows(odd_docs, no_docs):
     got = mix_sources(odd_docs, word_count(F.col("text"))).collect()
     assert len(got) == odd_docs.count()
