@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from keyedflow.operators import event_time
+from keyedflow.operators import changelog, event_time
 from keyedflow.operators.changelog import count_changelog, list_changelog
 from keyedflow.operators.joins import interval_join
 from keyedflow.operators.scan import previous_row, running_agg
@@ -101,6 +101,15 @@ def test_change_lists_are_not_collected_row_by_row(spark):
     assert [r["orgs"] for r in log.orderBy("seq").collect()] == ["[a\u00e9]", "[a\u00e9, b]", "[a\u00e9, b, ]"]
 
 
+def test_ranks_and_lengths_of_a_list_come_from_one_scan(spark, monkeypatch):
+    scans = []
+    monkeypatch.setattr(changelog, "running_agg", lambda *a, **b: scans.append(a) or running_agg(*a, **b))
+    df = spark.createDataFrame([("p", "a\u00e9", 1, 0), ("p", "b", 2, 0), ("p", "a\u00e9", 3, 1), ("p", "c", 4, 1)], PAIRS)
+    log = changelog.list_prefixes(df, "pkc", "org", ["seq"], "chunk", out="orgs").orderBy("seq").collect()
+    assert len(scans) == 1
+    assert [(r["size"], r["orgs"]) for r in log] == [(1, "[a\u00e9]"), (2, "[a\u00e9, b]"), (3, "[a\u00e9, b, c]")]
+
+
 def test_tokens_of_a_record_travel_as_one_text(spark):
     texts = spark.createDataFrame([("B a, b",), ("",), ("...",), (None,)], "text string")
     assert [r[0] for r in texts.select(user_code.joined_tokens("text")).collect()] == ["b a b", "", None, None]
