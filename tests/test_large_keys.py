@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from keyedflow.functions.text import SEPARATOR_PATTERN
 from keyedflow.operators import changelog, event_time
 from keyedflow.operators.changelog import count_changelog, list_changelog
 from keyedflow.operators.joins import interval_join
@@ -115,6 +116,27 @@ def test_tokens_of_a_record_travel_as_one_text(spark):
     assert [r[0] for r in texts.select(user_code.joined_tokens("text")).collect()] == ["b a b", "", None, None]
 
 
+def test_tokens_of_a_record_are_split_once(spark):
+    texts = spark.createDataFrame([("B a, b",)], "text string")
+    assert plan_of(texts.select(user_code.joined_tokens("text").alias("tokens"))).count(SEPARATOR_PATTERN) == 1
+
+
+def test_word_counts_are_stored_once_for_all_records():
+    class Store(dict):
+        written = 0
+
+        def __setitem__(self, word, count):
+            Store.written += 1
+            super().__setitem__(word, count)
+
+    store, processor = Store({"a": 2, "c": 1}), user_code.WordCountProcessor()
+    processor.init(0, store)
+    for _ in range(100):
+        processor.process({"tokens": "a b a"})
+    assert not list(processor.flush())
+    assert store == {"a": 202, "b": 100, "c": 1} and Store.written == 2
+
+
 def test_snapshots_over_several_blocks_of_ticks(spark, monkeypatch):
     monkeypatch.setattr(event_time, "TICK_BLOCK", 2)
     rows = spark.createDataFrame([(0, n, 1000 * n) for n in range(7)], "partition int, offset long, ts_ms long")
