@@ -15,7 +15,7 @@ from keyedflow.plans import user_code
 from keyedflow.plans.link_streams import link_streams
 from keyedflow.sources.tables import table_path
 from keyedflow.sources.topics import read_topic_stream
-from keyedflow.streaming import inverted_index
+from keyedflow.streaming import inverted_index, keyed
 from keyedflow.streaming.link_streams import link_stream
 
 
@@ -137,6 +137,18 @@ def test_word_counts_are_stored_once_for_all_records():
     assert store == {"a": 202, "b": 100, "c": 1} and Store.written == 2
 
 
+def test_stream_records_become_dicts_one_at_a_time():
+    class Record(Row):
+        made = 0
+
+        def asDict(self, recursive=False):
+            Record.made += 1
+            return super().asDict(recursive)
+
+    records = keyed._in_order(iter([Record(offset=n) for n in (3, 1, 2)]), ["offset"])
+    assert next(iter(records)) == {"offset": 1} and Record.made == 1
+
+
 def test_snapshots_over_several_blocks_of_ticks(spark, monkeypatch):
     monkeypatch.setattr(event_time, "TICK_BLOCK", 2)
     rows = spark.createDataFrame([(0, n, 1000 * n) for n in range(7)], "partition int, offset long, ts_ms long")
