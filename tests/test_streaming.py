@@ -12,6 +12,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,26 @@ def test_index_stream_resumes(spark, data_dir, pair_files, tmp_path):
     assert_frames_equal(inverted_index.latest_lists(spark, str(out)), ii.inverted_index(recs))
 
 
+def test_repeated_reports_reach_the_index_state_once_per_stretch(monkeypatch):
+    """Reports made up for the test: 4,000 records of 20 orgs and 3 pkcs, in no order of time."""
+    pick = np.random.default_rng(3)
+    rows = [{"pkc": f"pkc-{p}", "org": f"org-{o}", "at": int(at), "partition": i % 4, "offset": i}
+            for i, (p, o, at) in enumerate(zip(pick.integers(0, 3, 4000), pick.integers(0, 20, 4000),
+                                               pick.integers(0, 500, 4000), strict=True))]
+    batches = [pa.RecordBatch.from_pylist(rows[i:i + 1000]) for i in range(0, 4000, 1000)]
+    monkeypatch.setattr(inverted_index, "STRETCH_BYTES", batches[0].nbytes + 1)  # two batches each
+    reduced = [r for b in inverted_index.reduce_to_firsts(iter(batches)) for r in b.to_pylist()]
+    assert sorted(r["pkc"] for r in reduced) == sorted(["pkc-0", "pkc-1", "pkc-2"] * 2)
+    got, want = {}, {}
+    for r in reduced:
+        assert len(set(r["org"])) == len(r["org"])
+        for org, *place in zip(r["org"], r["at"], r["partition"], r["offset"], strict=True):
+            got.setdefault((r["pkc"], org), []).append(tuple(place))
+    for r in rows:
+        want.setdefault((r["pkc"], r["org"]), []).append((r["at"], r["partition"], r["offset"]))
+    assert {pair: min(places) for pair, places in got.items()} == {pair: min(places) for pair, places in want.items()}
+
+
 def test_changes_stream_laws(spark, data_dir, pair_files, tmp_path):
     out, _ = run_in_two_goes(spark, pair_files, tmp_path, inverted_index.start_changes_stream)
     rows = spark.read.parquet(str(out / "changes"))
